@@ -139,7 +139,7 @@ def stored_transactions(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     wh.create_tables()
     _, plan = _plan(spark, folder)
-    wh.append("dwh_fact_transactions", plan.new_facts_only)
+    wh.append("dwh_fact_transactions", plan.new_facts)
     return wh.read("dwh_fact_transactions")
 
 

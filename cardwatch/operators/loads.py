@@ -128,7 +128,7 @@ def append_blacklist(feed: DataFrame, files: DataFrame, stored: DataFrame | None
     both rows and NULL passports are stored from every file.
     """
     typed = typed_blacklist(feed, files)
-    return first_delivery_wins(typed, "passport_num", files, stored).select("passport_num", "entry_dt")
+    return first_delivery_wins(typed, "passport_num", files, stored).select("passport_num", "entry_dt", "file_name")
 
 
 def late_transactions(stored_with_file: DataFrame, files: DataFrame) -> DataFrame:

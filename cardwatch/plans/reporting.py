@@ -90,7 +90,7 @@ def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool
             stored_facts=wh.read("dwh_fact_transactions"), stored_blacklist=wh.read("dwh_fact_passport_blacklist"),
             dedupe_batch=dedupe_batch,
         )
-        plan.new_facts_only.write.mode("overwrite").parquet(journal.path("facts"))
+        plan.new_facts.write.mode("overwrite").parquet(journal.path("facts"))
         plan.quarantine.write.mode("overwrite").parquet(journal.path("quarantine"))
         plan.new_blacklist.write.mode("overwrite").parquet(journal.path("blacklist"))
         plan.history.write.mode("overwrite").parquet(journal.path("history"))
@@ -145,12 +145,22 @@ def refresh_report(wh: Warehouse, run_ts: dt.datetime, request: DataFrame | None
 
     stored = wh.read_days("dwh_dim_fraud", start.date(), end.date())
     fresh = report.build_report(stored, facts, cards, accounts, clients, wh.read("meta_fraud_types"), start, end, run_ts)
+    replace_report_window(wh, fresh, start, end)
+    return window
+
+
+def replace_report_window(wh: Warehouse, fresh: DataFrame, start: dt.datetime, end: dt.datetime) -> None:
+    """Replace the report rows of ``[start, end)`` by ``fresh``, rewriting only the touched days.
+
+    The surviving rows of the touched days and the fresh rows are staged in
+    the checkpoint folder first, then written over those day partitions; a
+    day left without rows is emptied.  Rows of other days are not touched.
+    """
     days = _days_touched(start, end)
     current = wh.read_days("rep_fraud", days[0], days[-1])
     staged_path = scratch_path(wh.spark, "report-window")
     report.replace_window(current, fresh, start, end).write.parquet(staged_path)
     wh.replace_days("rep_fraud", wh.spark.read.schema(schemas.FRAUD_REPORT).parquet(staged_path), days)
-    return window
 
 
 def _days_touched(start: dt.datetime, end: dt.datetime) -> list[dt.date]:

@@ -65,11 +65,17 @@ class Warehouse:
 
     @staticmethod
     def schema(table: str) -> T.StructType:
-        """Stored schema: the table's columns plus its day partition column, if any."""
+        """Stored schema: the table's columns, its lineage columns and its day partition column."""
         base, part = schemas.WAREHOUSE_TABLES[table]
-        if part is None:
-            return base
-        return T.StructType([*base.fields, T.StructField(part, T.DateType())])
+        fields = [*base.fields, *[T.StructField(c, T.StringType()) for c in schemas.LINEAGE_COLUMNS.get(table, [])]]
+        if part is not None:
+            fields.append(T.StructField(part, T.DateType()))
+        return T.StructType(fields)
+
+    @staticmethod
+    def _columns(table: str, lineage: bool) -> list[str]:
+        base, _ = schemas.WAREHOUSE_TABLES[table]
+        return [f.name for f in base.fields] + (schemas.LINEAGE_COLUMNS.get(table, []) if lineage else [])
 
     # -- S6: tables -----------------------------------------------------
 
@@ -84,21 +90,20 @@ class Warehouse:
 
     # -- reads ----------------------------------------------------------
 
-    def read(self, table: str) -> DataFrame:
-        """The current version of a table, with its columns in declared order."""
+    def read(self, table: str, lineage: bool = False) -> DataFrame:
+        """The current version of a table, declared columns in order (plus lineage if asked)."""
         path = self.current_path(table)
         if path is None:
             raise FileNotFoundError(f"table {table} does not exist below {self.root}")
-        base, _ = schemas.WAREHOUSE_TABLES[table]
         df = self.spark.read.schema(self.schema(table)).parquet(path)
-        return df.select(*[f.name for f in base.fields])
+        return df.select(*self._columns(table, lineage))
 
-    def read_days(self, table: str, first: dt.date, last: dt.date) -> DataFrame:
+    def read_days(self, table: str, first: dt.date, last: dt.date, lineage: bool = False) -> DataFrame:
         """Rows of a day-partitioned table whose day lies in ``[first, last]`` (pruned folders)."""
         path = self.current_path(table)
-        base, part = schemas.WAREHOUSE_TABLES[table]
+        _, part = schemas.WAREHOUSE_TABLES[table]
         df = self.spark.read.schema(self.schema(table)).parquet(path)
-        return df.filter(F.col(part).between(F.lit(first), F.lit(last))).select(*[f.name for f in base.fields])
+        return df.filter(F.col(part).between(F.lit(first), F.lit(last))).select(*self._columns(table, lineage))
 
     def is_empty(self, table: str) -> bool:
         return self.read(table).isEmpty()
@@ -107,7 +112,9 @@ class Warehouse:
 
     def _with_day(self, table: str, df: DataFrame) -> DataFrame:
         base, part = schemas.WAREHOUSE_TABLES[table]
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in base.fields])
+        lineage = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
+                   for c in schemas.LINEAGE_COLUMNS.get(table, [])]
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in base.fields], *lineage)
         if part is not None:
             out = out.withColumn(part, F.to_date(F.col(_DAY_SOURCE[part])))
         return out

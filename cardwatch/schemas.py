@@ -157,7 +157,8 @@ LANDING_LISTING = T.StructType([
 
 # Warehouse tables by name: schema and the partition column a table is laid
 # out by (facts, ledger and report by calendar day, so that window filters
-# prune whole folders).
+# prune whole folders).  The last one holds the hits kept by the streaming
+# form of the rules.
 WAREHOUSE_TABLES = {
     "dwh_fact_transactions": (FACT_TRANSACTIONS, "trans_day"),
     "dwh_fact_passport_blacklist": (PASSPORT_BLACKLIST, None),
@@ -169,6 +170,15 @@ WAREHOUSE_TABLES = {
     "rep_fraud": (FRAUD_REPORT, "event_day"),
     "meta_fraud_types": (FRAUD_TYPE_TABLE, None),
     "meta_file_processing_log": (FILE_LOG, None),
+    "dwh_stream_fraud_hits": (T.StructType(FRAUD_LEDGER.fields[:3]), "trans_day"),
+}
+
+# Lineage columns kept beside a table's declared columns: the delivery each
+# stored row came from, so that a later, higher-priority delivery can be
+# resolved exactly.
+LINEAGE_COLUMNS = {
+    "dwh_fact_transactions": ["file_name"],
+    "dwh_fact_passport_blacklist": ["file_name"],
 }
 
 # Defaults of columns an insert may omit.
