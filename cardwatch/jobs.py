@@ -137,7 +137,6 @@ def quarantined_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def stored_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after loading every accepted delivery, first delivery of an id winning."""
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.create_tables()
     _, plan = _plan(spark, folder)
     wh.append("dwh_fact_transactions", plan.new_facts)
     return wh.read("dwh_fact_transactions")
@@ -151,7 +150,6 @@ def stored_transactions_deduplicated(spark: SparkSession, folder: str) -> DataFr
 def stored_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """The passport blacklist after loading every accepted blacklist delivery."""
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.create_tables()
     _, plan = _plan(spark, folder)
     wh.append("dwh_fact_passport_blacklist", plan.new_blacklist)
     return wh.read("dwh_fact_passport_blacklist")
@@ -225,7 +223,7 @@ def history_appended_with_defaults(spark: SparkSession, folder: str) -> DataFram
         F.lit(dt.datetime.combine(first["file_date_computed"], dt.time())).cast("timestamp_ntz").alias("effective_from"),
     )
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.create_tables()
+    wh.create_empty("dwh_dim_terminals_hist")
     wh.append_with_defaults("dwh_dim_terminals_hist", rows)
     return wh.read("dwh_dim_terminals_hist")
 
@@ -388,7 +386,7 @@ def ledger_after_append(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud ledger after storing the review window's hits in an empty ledger."""
     _, _, rows = _window_ledger(spark, folder)
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.create_tables()
+    wh.create_empty("dwh_dim_fraud")
     wh.append("dwh_dim_fraud", rows)
     return wh.read("dwh_dim_fraud")
 

@@ -60,11 +60,12 @@ class _Journal:
         return fs.exists(p)
 
     def mark(self, step: str) -> None:
-        spark = self.wh.spark
-        spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(self.path(f"done_{step}"))
+        fs, p = self.wh._fs(self.path(f"done_{step}"))
+        fs.create(p, True).close()
 
     def finished(self, step: str) -> bool:
-        return self.done(f"done_{step}")
+        fs, p = self.wh._fs(self.path(f"done_{step}"))
+        return fs.exists(p)
 
 
 def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool = False,

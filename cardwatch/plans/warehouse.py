@@ -84,10 +84,22 @@ class Warehouse:
         made = []
         for table in schemas.WAREHOUSE_TABLES:
             if replace or not self.exists(table):
-                self.publish(table, self.spark.createDataFrame([], schemas.WAREHOUSE_TABLES[table][0]))
+                self.create_empty(table)
                 made.append(table)
         return made
 
+    def create_empty(self, table: str) -> str:
+        """A new, empty version of ``table``.
+
+        Tables are always read with their declared schema, so an empty version
+        is a completed folder without data files.
+        """
+        path = self._next_version_path(table)
+        fs, p = self._fs(path)
+        fs.mkdirs(p)
+        fs.create(self._Path(p, "_SUCCESS")).close()
+        return path
+
     # -- reads ----------------------------------------------------------
 
     def read(self, table: str, lineage: bool = False) -> DataFrame:
@@ -127,21 +139,22 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to the current version (creating the table if needed)."""
         if not self.exists(table):
-            self.create_tables()
+            self.create_empty(table)
         self._writer(table, df, "append").parquet(self.current_path(table))
 
     def append_with_defaults(self, table: str, df: DataFrame) -> None:
         """Append rows that omit some columns; omitted columns take their declared defaults."""
         self.append(table, with_defaults(table, df))
 
-    def publish(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as a new version of ``table``; it becomes current once complete."""
-        versions = self._versions(table)
+    def _next_version_path(self, table: str) -> str:
         fs, p = self._fs(f"{self.root}/{table}")
         taken = [int(st.getPath().getName()[2:]) for st in fs.listStatus(p)
                  if st.getPath().getName().startswith("v=")] if fs.exists(p) else []
-        n = max([0, *versions, *taken]) + 1
-        path = f"{self.root}/{table}/v={n}"
+        return f"{self.root}/{table}/v={max([0, *taken]) + 1}"
+
+    def publish(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` as a new version of ``table``; it becomes current once complete."""
+        path = self._next_version_path(table)
         self._writer(table, df, "errorifexists").parquet(path)
         return path
 
@@ -171,7 +184,7 @@ class Warehouse:
         seeded = {}
         for table, df in sources.items():
             if not self.exists(table):
-                self.create_tables()
+                self.create_empty(table)
             seeded[table] = self.is_empty(table)
             if seeded[table]:
                 self.append(table, df)
