@@ -64,7 +64,7 @@ def top_flagged_clients(ledger: DataFrame, facts: DataFrame, cards: DataFrame, a
         flagged.join(facts.select("trans_id", "card_num"), "trans_id", "inner")
         .join(cards.select("card_num", "account"), "card_num", "inner")
         .join(accounts.select("account", F.col("client").alias("client_id")), "account", "inner")
-        .join(clients.select("client_id").distinct(), "client_id", "inner")
+        .join(clients.select("client_id"), "client_id", "left_semi")
         .select("client_id", "trans_id")
         .distinct()
     )

@@ -96,7 +96,7 @@ def passport_blocked(facts: DataFrame, cards: DataFrame, accounts: DataFrame, cl
     if respect_entry_dt:
         cond = cond & (F.col("trans_date") >= midnight(F.col("_entry")))
     else:
-        listed = listed.select("_passport").distinct()
+        listed = listed.select("_passport")
     return one_per_transaction(rows.join(listed, cond, "left_semi"), fraud_type_id)
 
 

@@ -68,7 +68,7 @@ def _differs(left: str, right: str, null_safe: bool) -> F.Column:
 
 def new_terminals(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     """Snapshot rows whose id has no history row of any kind (a NULL id never has one)."""
-    known = history.select("terminal_id").filter(F.col("terminal_id").isNotNull()).distinct()
+    known = history.select("terminal_id").filter(F.col("terminal_id").isNotNull())
     return snapshot.join(known, "terminal_id", "left_anti").select(*KEY_AND_ATTRS)
 
 
@@ -86,7 +86,7 @@ def changed_terminals(snapshot: DataFrame, history: DataFrame, null_safe: bool =
 def deleted_terminals(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     """Live open versions whose id is missing from the snapshot, with their last attributes."""
     live = history.filter(_is_open() & (F.col("deleted_flg") == 0)).select(*KEY_AND_ATTRS)
-    present = snapshot.select("terminal_id").filter(F.col("terminal_id").isNotNull()).distinct()
+    present = snapshot.select("terminal_id").filter(F.col("terminal_id").isNotNull())
     return live.join(present, "terminal_id", "left_anti").select(*KEY_AND_ATTRS)
 
 
@@ -212,7 +212,7 @@ def _advance_terminal(day_list: list[int], null_safe: bool):
 
 def snapshots_from_feed(feed_terminals: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct snapshot rows of the given terminal deliveries, each with its ``snapshot_date``."""
-    day = F.broadcast(files.select("file_name", F.col("file_date_computed").alias("snapshot_date")).distinct())
+    day = F.broadcast(files.select("file_name", F.col("file_date_computed").alias("snapshot_date")))
     return feed_terminals.join(day, "file_name", "inner").select(*KEY_AND_ATTRS, "snapshot_date").distinct()
 
 

@@ -1,8 +1,6 @@
 -- Shared definitions: the run clock, accepted deliveries, typed rows, stored facts,
 -- the blacklist and the terminal history after folding every accepted snapshot.
-run AS (SELECT TIMESTAMP '2024-05-15 06:00:00' AS run_ts,
-               TIMESTAMP '2024-05-01 00:00:00' AS w_start,
-               TIMESTAMP '2024-05-15 00:00:00' AS w_end),
+run AS (SELECT TIMESTAMP '2024-05-15 06:00:00' AS run_ts),
 discovered AS (
   SELECT file_name,
          regexp_extract(file_name, '^(transactions|passport_blacklist|terminals)_([0-9]{8})\.(txt|csv|xlsx)$', 1) AS info_type,
@@ -120,6 +118,7 @@ history AS (
          flg
   FROM versions
 ),
+win AS (SELECT __WINDOW__),
 carded AS (SELECT f.*, c.account FROM facts f JOIN bank_cards c ON f.card_num = c.card_num),
 contracted AS (SELECT cd.*, a.valid_to, a.client FROM carded cd JOIN bank_accounts a ON cd.account = a.account),
 clientele AS (
@@ -127,7 +126,7 @@ clientele AS (
   FROM contracted ct JOIN bank_clients cl ON ct.client = cl.client_id
 ),
 in_window AS (
-  SELECT * FROM clientele WHERE trans_date >= (SELECT w_start FROM run) AND trans_date < (SELECT w_end FROM run)
+  SELECT * FROM clientele WHERE trans_date >= (SELECT w_start FROM win) AND trans_date < (SELECT w_end FROM win)
 ),
 hits_expired AS (
   SELECT trans_id, min(trans_date) AS trans_date, 1 AS fraud_type_id FROM in_window
@@ -147,7 +146,7 @@ hits_blocked_since AS (
 ),
 hits_contract AS (
   SELECT trans_id, min(trans_date) AS trans_date, 2 AS fraud_type_id FROM contracted
-  WHERE trans_id IS NOT NULL AND trans_date >= (SELECT w_start FROM run) AND trans_date < (SELECT w_end FROM run)
+  WHERE trans_id IS NOT NULL AND trans_date >= (SELECT w_start FROM win) AND trans_date < (SELECT w_end FROM win)
     AND trans_date >= CAST(valid_to + INTERVAL 1 DAY AS TIMESTAMP)
   GROUP BY trans_id
 ),
@@ -155,7 +154,7 @@ located AS (
   SELECT cd.trans_id, cd.trans_date, cd.account, h.terminal_city
   FROM carded cd JOIN history h ON cd.terminal = h.terminal_id
    AND cd.trans_date BETWEEN h.effective_from AND h.effective_to
-  WHERE cd.trans_date >= (SELECT w_start FROM run) - INTERVAL 1 HOUR AND cd.trans_date < (SELECT w_end FROM run)
+  WHERE cd.trans_date >= (SELECT w_start FROM win) - INTERVAL 1 HOUR AND cd.trans_date < (SELECT w_end FROM win)
 ),
 city_seq AS (
   SELECT *, lag(terminal_city) OVER w AS prev_city, lag(trans_date) OVER w AS prev_date
@@ -168,7 +167,7 @@ hits_cities AS (
 ),
 attempts AS (
   SELECT * FROM carded WHERE oper_type IN ('PAYMENT', 'WITHDRAW')
-    AND trans_date >= (SELECT w_start FROM run) - INTERVAL 20 MINUTE AND trans_date < (SELECT w_end FROM run)
+    AND trans_date >= (SELECT w_start FROM win) - INTERVAL 20 MINUTE AND trans_date < (SELECT w_end FROM win)
 ),
 attempt_seq AS (
   SELECT *, lag(amt, 1) OVER w AS a1, lag(amt, 2) OVER w AS a2, lag(amt, 3) OVER w AS a3,
@@ -205,5 +204,5 @@ report AS (
   JOIN bank_accounts a ON c.account = a.account
   JOIN bank_clients cl ON a.client = cl.client_id
   JOIN fraud_types ft ON ft.fraud_type_id = l.fraud_type_id
-  WHERE l.trans_date >= (SELECT w_start FROM run) AND l.trans_date < (SELECT w_end FROM run)
+  WHERE l.trans_date >= (SELECT w_start FROM win) AND l.trans_date < (SELECT w_end FROM win)
 )
