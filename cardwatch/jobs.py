@@ -17,14 +17,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.functions.names import full_name
 from cardwatch.operators import asof, file_log, ledger, loads, monitoring, report, rules, scd2
 from cardwatch.plans import ingest, reporting
-from cardwatch.plans.warehouse import Warehouse, with_defaults
+from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import scratch_path
 from cardwatch.sources.tables import RunInputs
 
@@ -449,3 +448,9 @@ def daily_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     reporting.daily_run(wh, RunInputs(spark, folder), RUN_CLOCK)
     return wh.read("rep_fraud")
+
+
+def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted transaction delivery, the rows set aside for a bad date or a bad amount."""
+    _, plan = _plan(spark, folder)
+    return monitoring.quarantine_summary(plan.quarantine)

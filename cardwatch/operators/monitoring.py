@@ -74,3 +74,11 @@ def top_flagged_clients(ledger: DataFrame, facts: DataFrame, cards: DataFrame, a
     ranked = leaders.join(names, "client_id", "left")
     place = F.row_number().over(Window.orderBy(F.col("flagged").desc(), F.col("client_id").asc()))
     return ranked.select(place.cast("int").alias("place"), "client_id", "fio", "flagged")
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Rows set aside per delivery: ``bad_date`` and ``bad_amount`` counts, for following up with the sender."""
+    return quarantine.groupBy("file_name").agg(
+        F.count(F.when(F.col("reason") == "bad_date", 1)).cast("bigint").alias("bad_date"),
+        F.count(F.when(F.col("reason") == "bad_amount", 1)).cast("bigint").alias("bad_amount"),
+    )

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from cardwatch import schemas
 from cardwatch.operators import file_log
 from tests.conftest import rows

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from cardwatch import schemas
 from cardwatch.operators import rules
-from tests.conftest import rows, ts
+from tests.conftest import ts
 
 W = (dt.datetime(2021, 3, 1), dt.datetime(2021, 3, 4))
 FACT_SCHEMA = schemas.FACT_TRANSACTIONS
