@@ -18,8 +18,8 @@ DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 LISTING_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( 00:00:00)?$"
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _digits(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def _calendar_date(year: Column, month: Column, day: Column) -> Column:
@@ -30,13 +30,13 @@ def _calendar_date(year: Column, month: Column, day: Column) -> Column:
 
 
 def exact_timestamp(c: Column) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` exactly into ``timestamp_ntz``; NULL otherwise."""
-    ok = c.rlike(TIMESTAMP_PATTERN)
-    ts = F.try_make_timestamp_ntz(
-        _group(c, TIMESTAMP_PATTERN, 1), _group(c, TIMESTAMP_PATTERN, 2), _group(c, TIMESTAMP_PATTERN, 3),
-        _group(c, TIMESTAMP_PATTERN, 4), _group(c, TIMESTAMP_PATTERN, 5), _group(c, TIMESTAMP_PATTERN, 6),
-    )
-    return F.when(ok & (_group(c, TIMESTAMP_PATTERN, 1) >= 1) & (_group(c, TIMESTAMP_PATTERN, 6) < 60), ts)
+    """Read ``yyyy-MM-dd HH:mm:ss`` exactly into ``timestamp_ntz``; NULL otherwise.
+
+    One pattern test fixes the layout, so the fields are taken by position.
+    """
+    year, second = _digits(c, 1, 4), _digits(c, 18, 2)
+    ts = F.try_make_timestamp_ntz(year, _digits(c, 6, 2), _digits(c, 9, 2), _digits(c, 12, 2), _digits(c, 15, 2), second)
+    return F.when(c.rlike(TIMESTAMP_PATTERN) & (year >= 1) & (second < 60), ts)
 
 
 def decimal_amount(c: Column) -> Column:
@@ -46,26 +46,18 @@ def decimal_amount(c: Column) -> Column:
     beyond the second place round half away from zero; a value too large for
     the type reads as NULL.
     """
-    text = F.regexp_replace(c, ",", ".")
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("decimal(38,10)").try_cast("decimal(14,2)"))
+    text = F.translate(c, ",", ".")
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("decimal(14,2)"))
 
 
 def file_date(c: Column) -> Column:
     """Read the eight digits of a delivery name as DDMMYYYY; NULL for no real date."""
-    return F.when(
-        c.rlike(r"^\d{8}$"),
-        _calendar_date(F.substring(c, 5, 4).cast("int"), F.substring(c, 3, 2).cast("int"),
-                       F.substring(c, 1, 2).cast("int")),
-    )
+    return F.when(c.rlike(r"^\d{8}$"), _calendar_date(_digits(c, 5, 4), _digits(c, 3, 2), _digits(c, 1, 2)))
 
 
 def listing_date(c: Column) -> Column:
     """Read a blacklist listing date, ``yyyy-MM-dd`` optionally with `` 00:00:00``."""
-    return F.when(
-        c.rlike(LISTING_DATE_PATTERN),
-        _calendar_date(_group(c, LISTING_DATE_PATTERN, 1), _group(c, LISTING_DATE_PATTERN, 2),
-                       _group(c, LISTING_DATE_PATTERN, 3)),
-    )
+    return F.when(c.rlike(LISTING_DATE_PATTERN), _calendar_date(_digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2)))
 
 
 def exact_window_bound(c: Column) -> Column:

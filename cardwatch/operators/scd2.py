@@ -12,8 +12,9 @@ Two ways of applying snapshots give the same history:
   history before the change) and returns the whole new history, which the
   caller publishes in one write.
 * :func:`fold_snapshots` applies any number of snapshots in date order in one
-  pass: rows are shuffled by ``terminal_id`` and each terminal's versions are
-  advanced through the snapshot dates by a small Pandas step.  A terminal's
+  pass: rows are shuffled and sorted by ``terminal_id`` and each terminal's
+  versions are advanced through the snapshot dates by a small Pandas step
+  streaming over the sorted partition.  A terminal's
   evolution depends only on its own rows, so the groups are independent and
   bounded by the number of snapshot dates.  Rows with a NULL id never join
   anything; they are handled with column expressions instead of one group.
@@ -158,18 +159,23 @@ _FOLD_SCHEMA = T.StructType([
 ])
 
 
-def _advance_terminal(day_list: list[int], null_safe: bool):
-    """A Pandas step that advances one terminal's versions through all snapshot dates.
+def _advance_terminals(day_list: list[int], null_safe: bool):
+    """A Pandas step that advances terminals' versions through all snapshot dates.
 
-    The step refers to nothing outside itself, so executors receive it whole
-    and need no copy of this package.
+    Its input is a partition sorted by terminal id, in Arrow batches; each
+    terminal's rows are collected (they may span batches), advanced, and the
+    versions of all terminals finished in a batch go out as one batch.  The
+    step refers to nothing outside itself, so executors receive it whole and
+    need no copy of this package.
     """
     open_us, second_us = _OPEN_US, _SECOND_US
+    out_cols = ["terminal_id", "terminal_type", "terminal_city", "terminal_address",
+                "from_us", "to_us", "deleted_flg", "opened_as"]
 
     def value(v):
         return None if v is None or (isinstance(v, float) and v != v) else v
 
-    def differs(snap: tuple, version: list) -> bool:
+    def differs(snap, version):
         for a, b in zip(snap, version[:3]):
             if null_safe:
                 if (a is None) != (b is None) or (a is not None and a != b):
@@ -178,36 +184,51 @@ def _advance_terminal(day_list: list[int], null_safe: bool):
                 return True
         return False
 
-    def step(pdf):
-        import pandas
-
-        tid = pdf["terminal_id"].iloc[0]
+    def advance(tid, rows, out):
         versions = []  # [type, city, address, from_us, to_us, flag, opened_as]
         listed = {}
-        for row in pdf.itertuples(index=False):
-            attrs = (value(row.terminal_type), value(row.terminal_city), value(row.terminal_address))
-            if row.kind == "h":
-                versions.append([*attrs, int(row.from_us), int(row.to_us), int(row.deleted_flg), None])
+        for kind, ty, ci, ad, f_us, t_us, flg, day_us in rows:
+            attrs = (value(ty), value(ci), value(ad))
+            if kind == "h":
+                versions.append([*attrs, int(f_us), int(t_us), int(flg), None])
             else:
-                listed.setdefault(int(row.day_us), []).append(attrs)
+                listed.setdefault(int(day_us), []).append(attrs)
         for day in day_list:
             snap = listed.get(day, [])
             live = [v for v in versions if v[4] == open_us]
             new = snap if not versions else []
-            changed = [s for s in snap if any(v[5] == 1 or differs(s, v) for v in live)]
+            changed = [x for x in snap if any(v[5] == 1 or differs(x, v) for v in live)]
             deleted = [v for v in live if v[5] == 0] if not snap else []
             if changed or deleted:
                 for v in live:
                     v[4] = day - second_us
-            versions.extend([*s, day, open_us, 0, "new"] for s in new)
-            versions.extend([*s, day, open_us, 0, "changed"] for s in changed)
+            versions.extend([*x, day, open_us, 0, "new"] for x in new)
+            versions.extend([*x, day, open_us, 0, "changed"] for x in changed)
             versions.extend([*v[:3], day, open_us, 1, "deleted"] for v in deleted)
-        out = pandas.DataFrame(versions, columns=["terminal_type", "terminal_city", "terminal_address",
-                                                  "from_us", "to_us", "deleted_flg", "opened_as"])
-        out.insert(0, "terminal_id", tid)
-        return out
+        out.extend([tid, *v] for v in versions)
+
+    def run(batches):
+        import pandas
 
-    return step
+        current, rows = None, []
+        for pdf in batches:
+            out = []
+            cols = [pdf[c].tolist() for c in ["terminal_id", "kind", "terminal_type", "terminal_city",
+                                              "terminal_address", "from_us", "to_us", "deleted_flg", "day_us"]]
+            for tid, *rest in zip(*cols):
+                if tid != current:
+                    if rows:
+                        advance(current, rows, out)
+                    current, rows = tid, []
+                rows.append(rest)
+            if out:
+                yield pandas.DataFrame(out, columns=out_cols)
+        if rows:
+            out = []
+            advance(current, rows, out)
+            yield pandas.DataFrame(out, columns=out_cols)
+
+    return run
 
 
 def snapshots_from_feed(feed_terminals: DataFrame, files: DataFrame) -> DataFrame:
@@ -233,8 +254,9 @@ def fold_snapshots_tagged(history: DataFrame, snapshots: DataFrame, days: list[d
     rows = hist.unionByName(snap)
     keyed = (
         rows.filter(F.col("terminal_id").isNotNull())
-        .groupBy("terminal_id")
-        .applyInPandas(_advance_terminal(day_list, null_safe), _FOLD_SCHEMA)
+        .repartition("terminal_id")
+        .sortWithinPartitions("terminal_id")
+        .mapInPandas(_advance_terminals(day_list, null_safe), _FOLD_SCHEMA)
     )
     folded = keyed.unionByName(_fold_null_ids(rows.filter(F.col("terminal_id").isNull()), day_list))
     return folded.select(
