@@ -1,6 +1,6 @@
 """Fact and blacklist loads: typing, quarantine and first-delivery-wins appends.
 
-The reference behaviour is a file-by-file insert of rows whose key is not yet
+The behaviour to keep is a file-by-file insert of rows whose key is not yet
 stored.  Here the whole batch of accepted files is loaded in one pass: per
 key, the rows of the earliest file (by file date, then name) are the ones the
 file-by-file insert would have stored.  That is one shuffle on the key instead

@@ -1,8 +1,8 @@
 """The ingest job: control log, validation and loads of every accepted delivery.
 
-The reference loads one file at a time in (file date, name) order.  Here all
-accepted deliveries of a feed are loaded in one set-based pass whose result is
-the same as the ordered file-by-file load:
+Deliveries must behave as if loaded one file at a time in (file date, name)
+order.  Here all accepted deliveries of a feed are loaded in one set-based
+pass whose result is the same as that ordered file-by-file load:
 
 * transactions and the blacklist keep, per key, the rows of the earliest
   delivery (:func:`cardwatch.operators.loads.first_delivery_wins`);

@@ -1,4 +1,4 @@
-"""Warehouse schemas, sentinels and fixed reference values.
+"""Warehouse schemas, sentinels and fixed lookup values.
 
 Every business id is text: 20-digit accounts overflow a long and client ids may
 carry letters.  Times are wall-clock and zoneless (``timestamp_ntz``); amounts

@@ -75,6 +75,7 @@ def test_first_delivery_wins_by_date_then_name(spark):
 
 
 def test_blacklist_keeps_first_listing(spark):
+    # Passport numbers below are made up for the test.
     bl = spark.createDataFrame([
         ("2024-05-01", "1111 222222", "passport_blacklist_01052024.xlsx"),
         ("2024-05-01 00:00:00", "1111 222222", "passport_blacklist_02052024.xlsx"),

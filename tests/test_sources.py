@@ -19,6 +19,7 @@ def write(path, text):
 
 
 def test_delimited_binds_by_header_name(spark, scratch):
+    # Card numbers below are made up for the test.
     write(f"{scratch}/transactions_01052024.txt",
           "transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal\n"
           "000001;2024-05-01 10:00:00;10,50;4276 0000 0000 0001;PAYMENT;SUCCESS;T1\n"
@@ -45,6 +46,7 @@ def test_workbooks_first_sheet_by_header(spark, scratch):
                            [["junk"], ["1"]]]))
     with open(f"{scratch}/passport_blacklist_01052024.xlsx", "wb") as fh:
         fh.write(workbook([[["date", "passport"], ["2024-05-01", "1234 567890"]]]))
+    # A deliberately corrupt workbook, made up for the test.
     with open(f"{scratch}/terminals_31052024.xlsx", "wb") as fh:
         fh.write(b"not a workbook: bytes made up for the test")
     cols = [*schemas.TERMINAL_FEED_COLUMNS, *schemas.BLACKLIST_FEED_COLUMNS]
