@@ -24,6 +24,7 @@ from cardwatch.session import scratch_path
 from cardwatch.sources.tables import RunInputs
 
 QUARANTINE_TABLE = "stg_quarantine"
+ARCHIVE_TARGETS = "meta_archive_targets"
 
 
 def master_sources(inputs: RunInputs) -> dict[str, DataFrame]:
@@ -74,7 +75,8 @@ def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool
 
     Marks interrupted log rows, registers and validates the landing files,
     appends facts (bad rows to the quarantine table) and blacklist rows,
-    publishes the folded terminal history and finally the control log.
+    publishes the folded terminal history and the control log, and records
+    the archive target of every file the run finished.
     ``stop_after`` names a step after which to stop, as a crash would.
     Returns the failed files of this run (the latest file errors).
     """
@@ -103,6 +105,8 @@ def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool
         ("blacklist", lambda: wh.append("dwh_fact_passport_blacklist", spark.read.parquet(journal.path("blacklist")))),
         ("history", lambda: wh.publish("dwh_dim_terminals_hist", spark.read.parquet(journal.path("history")))),
         ("log", lambda: wh.publish("meta_file_processing_log", spark.read.parquet(journal.path("log")))),
+        ("disposition", lambda: file_log.file_disposition(wh.read("meta_file_processing_log"), run_ts)
+         .write.mode("overwrite").parquet(archive_targets_path(wh, run_ts))),
     ]
     for step, apply in steps:
         if not journal.finished(step):
@@ -113,6 +117,11 @@ def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool
     return file_log.latest_file_errors(wh.read("meta_file_processing_log"), run_ts)
 
 
+def archive_targets_path(wh: Warehouse, run_ts: dt.datetime) -> str:
+    """Where an ingest run records the archive target of each file it finished."""
+    return f"{wh.root}/{ARCHIVE_TARGETS}/run={run_ts:%Y%m%dT%H%M%S}"
+
+
 def choose_window(wh: Warehouse, request: DataFrame | None) -> tuple[dt.datetime, dt.datetime] | None:
     """The report window: the request's if it is used, else the last transaction day; None without facts."""
     last = report.last_transaction_day(wh.read("dwh_fact_transactions"))
@@ -138,15 +147,21 @@ def refresh_report(wh: Warehouse, run_ts: dt.datetime, request: DataFrame | None
     start, end = window
     o = options or ledger.RuleOptions()
     margin = max(o.city_gap, o.chain_within)
-    facts = wh.read_days("dwh_fact_transactions", (start - margin).date(), end.date())
-    cards, accounts, clients = wh.read("stg_cards"), wh.read("stg_accounts"), wh.read("stg_clients")
-    hits = ledger.all_hits(facts, cards, accounts, clients, wh.read("dwh_fact_passport_blacklist"),
-                           wh.read("dwh_dim_terminals_hist"), start, end, o)
-    wh.append("dwh_dim_fraud", ledger.new_ledger_rows(hits, wh.read("dwh_dim_fraud"), run_ts.date()))
-
-    stored = wh.read_days("dwh_dim_fraud", start.date(), end.date())
-    fresh = report.build_report(stored, facts, cards, accounts, clients, wh.read("meta_fraud_types"), start, end, run_ts)
-    replace_report_window(wh, fresh, start, end)
+    # The window's facts (with the look-back) are read by all five rules and by
+    # the report; they are kept once, spilling to disk, for this refresh only.
+    facts = ledger.persisted(wh.read_days("dwh_fact_transactions", (start - margin).date(), end.date()))
+    try:
+        cards, accounts, clients = wh.read("stg_cards"), wh.read("stg_accounts"), wh.read("stg_clients")
+        hits = ledger.all_hits(facts, cards, accounts, clients, wh.read("dwh_fact_passport_blacklist"),
+                               wh.read("dwh_dim_terminals_hist"), start, end, o)
+        wh.append("dwh_dim_fraud", ledger.new_ledger_rows(hits, wh.read("dwh_dim_fraud"), run_ts.date()))
+
+        stored = wh.read_days("dwh_dim_fraud", start.date(), end.date())
+        fresh = report.build_report(stored, facts, cards, accounts, clients, wh.read("meta_fraud_types"),
+                                    start, end, run_ts)
+        replace_report_window(wh, fresh, start, end)
+    finally:
+        facts.unpersist()
     return window
 
 
