@@ -123,14 +123,11 @@ def _bucketed(rows: DataFrame, lookback: dt.timedelta, bucket: dt.timedelta) ->
     width, span = int(bucket.total_seconds()), int(lookback.total_seconds())
     secs = F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("trans_date"))
     b = F.floor(secs / F.lit(width)).cast("long")
-    tagged = rows.withColumns({"_bucket": b, "_secs": secs})
-    own = tagged.withColumn("_own", F.lit(True))
-    context = (
-        tagged.filter(F.col("_secs") >= (F.col("_bucket") + 1) * width - span)
-        .withColumn("_bucket", F.col("_bucket") + 1)
-        .withColumn("_own", F.lit(False))
-    )
-    return own.unionByName(context)
+    # One pass: every row goes to its own bucket, and rows of a bucket's last
+    # look-back span also to the next one.
+    targets = F.when(secs >= (b + 1) * width - span, F.array(b, b + 1)).otherwise(F.array(b))
+    spread = rows.select("*", F.posexplode(targets).alias("_copy", "_bucket"))
+    return spread.withColumn("_own", F.col("_copy") == 0).drop("_copy")
 
 
 def _sequence_window(tiebreak: list[str]) -> Window:
