@@ -13,13 +13,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from
 # runtime sizes (broadcast below the threshold, sort-merge above it) and splits
-# skewed sort-merge partitions; Arrow carries the Pandas-backed steps.
+# skewed sort-merge partitions; Arrow carries the Pandas-backed steps.  The web
+# UI is off: batch runs need no listening port.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.ui.enabled": "false",
 }
 
 
