@@ -7,6 +7,8 @@ unreadable one by testing the input column.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,6 +67,15 @@ def exact_window_bound(c: Column) -> Column:
     return exact_timestamp(c)
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, independent of the session time zone.
+
+    A Python datetime literal would pass through a zoned timestamp; its text
+    form does not.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def midnight(c: Column) -> Column:
     """Midnight of a date or timestamp as ``timestamp_ntz``."""
     return F.to_date(c).cast("timestamp_ntz")

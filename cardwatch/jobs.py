@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
+from cardwatch.functions.parsing import ntz
 from cardwatch.operators import asof, file_log, ledger, loads, monitoring, report, rules, scd2
 from cardwatch.plans import ingest, reporting
 from cardwatch.plans.warehouse import Warehouse
@@ -219,7 +220,7 @@ def history_appended_with_defaults(spark: SparkSession, folder: str) -> DataFram
              .orderBy("file_date_computed", "file_name").first())
     rows = inputs.feed_terminals.filter(F.col("file_name") == first["file_name"]).select(
         *scd2.KEY_AND_ATTRS,
-        F.lit(dt.datetime.combine(first["file_date_computed"], dt.time())).cast("timestamp_ntz").alias("effective_from"),
+        ntz(dt.datetime.combine(first["file_date_computed"], dt.time())).alias("effective_from"),
     )
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     wh.create_empty("dwh_dim_terminals_hist")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.functions.parsing import file_date, midnight
+from cardwatch.functions.parsing import file_date, midnight, ntz
 
 # A delivery name: feed word, underscore, eight digits, a dot and a format, and
 # nothing else (case counts).
@@ -50,7 +50,7 @@ def terminal_high_water_mark(history: DataFrame) -> DataFrame:
     ``effective_from``) gives 1900-01-01 00:00:00.
     """
     return history.agg(
-        F.coalesce(F.max("effective_from"), F.lit(schemas.EMPTY_HISTORY_MARK)).cast("timestamp_ntz").alias("hwm")
+        F.coalesce(F.max("effective_from"), ntz(schemas.EMPTY_HISTORY_MARK)).alias("hwm")
     )
 
 
@@ -73,7 +73,7 @@ def validate_file_dates(files: DataFrame, history: DataFrame, run_ts: dt.datetim
     start = midnight(F.col("file_date_computed"))
     error = (
         F.when(F.col("file_date_computed").isNull(), F.lit(schemas.ERR_INVALID_DATE))
-        .when(start > F.lit(run_ts).cast("timestamp_ntz"), F.lit(schemas.ERR_FUTURE_DATE))
+        .when(start > ntz(run_ts), F.lit(schemas.ERR_FUTURE_DATE))
         .when(
             (F.col("info_type") == "terminals") & ((start <= hwm) | (F.col("rank_in_day") > 1)),
             F.lit(schemas.ERR_STALE_TERMINALS),
@@ -98,7 +98,7 @@ def mark_interrupted(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
     Applying it twice changes nothing: the second time no row is left open.
     """
     is_open = F.col("processing_dt").isNull() & F.col("error").isNull()
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    run = ntz(run_ts)
     return log.withColumns({
         "error": F.when(is_open, F.lit(schemas.ERR_INTERRUPTED)).otherwise(F.col("error")),
         "processing_dt": F.when(is_open, run).otherwise(F.col("processing_dt")),
@@ -120,7 +120,7 @@ def register_files(log: DataFrame, files: DataFrame, run_ts: dt.datetime) -> Dat
         "data_format",
         "file_date",
         F.lit(None).cast("date").alias("file_date_computed"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("create_dt"),
+        ntz(run_ts).alias("create_dt"),
         F.lit(None).cast("timestamp_ntz").alias("processing_dt"),
         F.lit(None).cast("string").alias("error"),
     )
@@ -135,7 +135,7 @@ def record_validation(new_rows: DataFrame, validated: DataFrame, run_ts: dt.date
     v = validated.select(
         "file_name", F.col("file_date_computed").alias("_day"), F.col("error").alias("_error")
     )
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    run = ntz(run_ts)
     return (
         new_rows.join(v, "file_name", "left")
         .withColumns({
@@ -154,7 +154,7 @@ def apply_outcomes(log: DataFrame, outcomes: DataFrame, run_ts: dt.datetime) ->
     rows without one are unchanged in every column.
     """
     o = outcomes.select(F.col("id").alias("_id"), F.col("error").alias("_error"), F.lit(True).alias("_hit"))
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    run = ntz(run_ts)
     return (
         log.join(o, F.col("id") == F.col("_id"), "left")
         .withColumns({
@@ -187,7 +187,7 @@ def latest_file_errors(log: DataFrame, start_dt: dt.datetime) -> DataFrame:
     return (
         log.filter(
             (F.col("create_dt") == newest)
-            & (newest >= F.lit(start_dt).cast("timestamp_ntz"))
+            & (newest >= ntz(start_dt))
             & F.col("error").isNotNull()
         )
         .select("file_name", "error")
@@ -205,7 +205,7 @@ def file_disposition(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.col("error").isNull(), F.concat(F.lit("archive/"), F.col("file_name"), F.lit(".backup"))
     ).otherwise(F.concat(F.lit("archive/error/"), F.col("file_name"), F.lit(".backup")))
     return (
-        log.filter((F.col("create_dt") == F.lit(run_ts).cast("timestamp_ntz")) & F.col("processing_dt").isNotNull())
+        log.filter((F.col("create_dt") == ntz(run_ts)) & F.col("processing_dt").isNotNull())
         .select("file_name", target.alias("target"))
         .dropDuplicates(["file_name"])
     )

@@ -22,14 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.functions.parsing import day_after_midnight, midnight
+from cardwatch.functions.parsing import day_after_midnight, midnight, ntz
 from cardwatch.operators.asof import terminal_at_time
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def in_window(start: dt.datetime | None, end: dt.datetime | None, lookback: dt.timedelta = dt.timedelta(0)) -> Column:
@@ -121,7 +121,7 @@ def _bucketed(rows: DataFrame, lookback: dt.timedelta, bucket: dt.timedelta) ->
     if bucket < lookback:
         raise ValueError("the bucket must be at least as long as the look-back")
     width, span = int(bucket.total_seconds()), int(lookback.total_seconds())
-    secs = F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("trans_date"))
+    secs = F.timestamp_diff("SECOND", ntz(_EPOCH), F.col("trans_date"))
     b = F.floor(secs / F.lit(width)).cast("long")
     # One pass: every row goes to its own bucket, and rows of a bucket's last
     # look-back span also to the next one.

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import schemas
-from cardwatch.functions.parsing import file_date, midnight
+from cardwatch.functions.parsing import file_date, midnight, ntz
 
 ATTRS = schemas.TERMINAL_ATTRIBUTES
 KEY_AND_ATTRS = ["terminal_id", *ATTRS]
@@ -38,7 +38,7 @@ _SECOND_US = 1_000_000
 
 
 def _open_end() -> F.Column:
-    return F.lit(schemas.OPEN_END).cast("timestamp_ntz")
+    return ntz(schemas.OPEN_END)
 
 
 def _is_open(prefix: str = "") -> F.Column:
@@ -94,7 +94,7 @@ def deleted_terminals(snapshot: DataFrame, history: DataFrame) -> DataFrame:
 def close_versions(history: DataFrame, ids: DataFrame, day: dt.date) -> DataFrame:
     """End the open version of each id in ``ids`` one second before ``day``'s midnight."""
     marks = ids.select("terminal_id").filter(F.col("terminal_id").isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    end = F.lit(dt.datetime.combine(day, dt.time()) - dt.timedelta(seconds=1)).cast("timestamp_ntz")
+    end = ntz(dt.datetime.combine(day, dt.time()) - dt.timedelta(seconds=1))
     return (
         history.join(marks, "terminal_id", "left")
         .withColumn("effective_to", F.when(F.col("_hit") & _is_open(), end).otherwise(F.col("effective_to")))
@@ -104,7 +104,7 @@ def close_versions(history: DataFrame, ids: DataFrame, day: dt.date) -> DataFram
 
 def open_versions(new: DataFrame, changed: DataFrame, deleted: DataFrame, day: dt.date) -> DataFrame:
     """Versions opened at ``day``: new and changed terminals live, deleted ones as removal records."""
-    start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    start = ntz(dt.datetime.combine(day, dt.time()))
 
     def versions(rows: DataFrame, flag: int) -> DataFrame:
         return rows.select(*KEY_AND_ATTRS, start.alias("effective_from"), _open_end().alias("effective_to"),
@@ -134,11 +134,11 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, day: dt.date, null_s
 
 
 def _micros(c: F.Column) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
+    return F.timestamp_diff("MICROSECOND", ntz(_EPOCH), c)
 
 
 def _from_micros(c: F.Column) -> F.Column:
-    return F.timestamp_add("MICROSECOND", c, F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", c, ntz(_EPOCH))
 
 
 def _day_micros(day: dt.date) -> int:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import schemas
+from cardwatch.functions.parsing import ntz
 
 _DAY_SOURCE = {"trans_day": "trans_date", "event_day": "event_dt"}
 
@@ -199,6 +200,8 @@ def with_defaults(table: str, df: DataFrame) -> DataFrame:
     for f in base.fields:
         if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif isinstance(defaults.get(f.name), dt.datetime):
+            cols.append(ntz(defaults[f.name]).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
     return df.select(*cols)

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.parsing import ntz
 from cardwatch.operators import ledger
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import scratch_path
@@ -49,8 +50,8 @@ def refresh_hits(wh: Warehouse, days: list[dt.date], options: ledger.RuleOptions
         hits = ledger.all_hits(facts, wh.read("stg_cards"), wh.read("stg_accounts"), wh.read("stg_clients"),
                                wh.read("dwh_fact_passport_blacklist"), wh.read("dwh_dim_terminals_hist"),
                                start, end, o)
-        inside = hits.filter((F.col("trans_date") >= F.lit(start).cast("timestamp_ntz"))
-                             & (F.col("trans_date") < F.lit(end).cast("timestamp_ntz")))
+        inside = hits.filter((F.col("trans_date") >= ntz(start))
+                             & (F.col("trans_date") < ntz(end)))
         rows = inside.groupBy("trans_id", "fraud_type_id").agg(F.min("trans_date").alias("trans_date"))
         path = scratch_path(spark, "hits")
         rows.write.parquet(path)
