@@ -54,14 +54,16 @@ def terminal_high_water_mark(history: DataFrame) -> DataFrame:
     )
 
 
-def validate_file_dates(files: DataFrame, history: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def validate_file_dates(files: DataFrame, history: DataFrame, run_ts: dt.datetime,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Read each discovered file's date and decide whether it may be loaded.
 
     Errors, first that applies: ``invalid_date`` (no real DDMMYYYY date),
     ``future_date`` (its midnight is after the run clock), and for terminal
     snapshots ``stale_terminals`` (not newer than the stored history, or a
     second snapshot of the same day that sorts after another by name).
-    Files with a NULL error are the accepted files.
+    Files with a NULL error are the accepted files.  Columns named in
+    ``keep`` are passed through.
     """
     hwm = terminal_high_water_mark(history).scalar()
     day = file_date(F.col("file_date"))
@@ -80,7 +82,7 @@ def validate_file_dates(files: DataFrame, history: DataFrame, run_ts: dt.datetim
         )
     )
     return checked.select(
-        "file_name", "info_type", "file_date", "data_format", "file_date_computed", error.alias("error")
+        "file_name", "info_type", "file_date", "data_format", "file_date_computed", error.alias("error"), *keep
     )
 
 

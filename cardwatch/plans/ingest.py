@@ -52,13 +52,11 @@ class IngestPlan:
         return self.loadable.filter(F.col("info_type") == info_type)
 
 
-def _materialized(small: DataFrame) -> DataFrame:
-    """A file-level table (a few rows per delivery) computed once and held as a local relation.
-
-    File names and dates are the only data that reach the driver; holding
-    them locally keeps every later plan from recomputing the validation.
-    """
-    return small.sparkSession.createDataFrame(small.collect(), small.schema)
+_DISCOVERED = "file_name string, info_type string, file_date string, data_format string, " \
+              "size_bytes bigint, modified_at timestamp_ntz"
+_VALIDATED = "file_name string, info_type string, file_date string, data_format string, " \
+             "file_date_computed date, error string"
+_LOADABLE = "file_name string, info_type string, file_date_computed date, data_format string"
 
 
 def plan_ingest(listing: DataFrame, log: DataFrame, feed_transactions: DataFrame, feed_blacklist: DataFrame,
@@ -73,15 +71,27 @@ def plan_ingest(listing: DataFrame, log: DataFrame, feed_transactions: DataFrame
     empty files of the listing).  ``history`` is the stored terminal history
     before the run.
     """
+    spark = listing.sparkSession
     recovered = file_log.mark_interrupted(log, run_ts)
-    files = _materialized(file_log.discover_files(listing))
-    validated = _materialized(file_log.validate_file_dates(files, history, run_ts))
+    # File names, sizes and dates are the only data that reach the driver: one
+    # small job reads and validates the listing, and the file-level tables the
+    # loads join with are held as local relations, so no later plan recomputes them.
+    found = file_log.validate_file_dates(file_log.discover_files(listing), history, run_ts,
+                                         keep=("size_bytes", "modified_at")).collect()
+    files = spark.createDataFrame(
+        [(r.file_name, r.info_type, r.file_date, r.data_format, r.size_bytes, r.modified_at) for r in found], _DISCOVERED)
+    validated = spark.createDataFrame(
+        [(r.file_name, r.info_type, r.file_date, r.data_format, r.file_date_computed, r.error) for r in found], _VALIDATED)
     registered = file_log.record_validation(file_log.register_files(log, files, run_ts), validated, run_ts)
 
     if unreadable is None:
-        unreadable = file_log.unreadable_by_size(files)
-    bad = _materialized(unreadable.select("file_name").distinct())
-    loadable = _materialized(file_log.accepted_files(validated).join(F.broadcast(bad), "file_name", "left_anti"))
+        bad_names = {r.file_name for r in found if r.size_bytes == 0}
+    else:
+        bad_names = {r[0] for r in unreadable.select("file_name").distinct().collect()}
+    bad = spark.createDataFrame([(n,) for n in sorted(bad_names)], "file_name string")
+    accepted = [r for r in found if r.error is None and r.file_name not in bad_names]
+    loadable = spark.createDataFrame(
+        [(r.file_name, r.info_type, r.file_date_computed, r.data_format) for r in accepted], _LOADABLE)
 
     tx_files = loadable.filter(F.col("info_type") == "transactions")
     typed = loads.typed_transactions(feed_transactions, tx_files)
@@ -92,7 +102,7 @@ def plan_ingest(listing: DataFrame, log: DataFrame, feed_transactions: DataFrame
     new_blacklist = loads.append_blacklist(feed_blacklist, bl_files, stored_blacklist)
 
     term_files = loadable.filter(F.col("info_type") == "terminals")
-    days = sorted({r["file_date_computed"] for r in term_files.select("file_date_computed").collect()})
+    days = sorted({r.file_date_computed for r in accepted if r.info_type == "terminals"})
     snapshots = scd2.snapshots_from_feed(feed_terminals, term_files)
     tagged = scd2.fold_snapshots_tagged(history, snapshots, days, null_safe)
 
