@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.llm import exact_dedup, mixing, packing, quality_rules
+from cardwatch.llm import exact_dedup, line_dedup, mixing, packing, page_text, personal_data, quality_rules
 from cardwatch.sources.tables import read_table
 
 
@@ -29,3 +29,18 @@ def mixed_readings(spark: SparkSession, folder: str) -> DataFrame:
 def quality_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its counts and whether the quality rules keep it."""
     return quality_rules.quality_verdicts(read_table(spark, folder, "documents")).drop("content")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extracted_pages(read_table(spark, folder, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.personal_data(read_table(spark, folder, "documents"))
+
+
+def repeated_text_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and sentences to remove because an earlier document has them."""
+    return line_dedup.repeated_units(read_table(spark, folder, "documents"))
