@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.llm import exact_dedup, line_dedup, mixing, packing, page_text, personal_data, quality_rules
+from cardwatch.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, page_text, personal_data, quality_rules
 from cardwatch.sources.tables import read_table
 
 
@@ -44,3 +44,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text_units(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and sentences to remove because an earlier document has them."""
     return line_dedup.repeated_units(read_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near-duplicates it belongs to, by shingles of four words."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)
