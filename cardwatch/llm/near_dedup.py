@@ -25,6 +25,9 @@ from cardwatch.llm.staging import staged
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
 
+#: Documents of a band that are compared in one piece.
+BLOCK = 500
+
 #: Ratio of neighbouring register values.
 SCALE = 1.001
 
@@ -37,7 +40,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     for i, multiplier in enumerate(_MULTIPLIERS):
         least[i] = (shingles * multiplier ^ (shingles >> np.uint64(29))).min()
     points = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64)  # exponentially distributed
-    return np.floor(1 - np.log(points) / np.log(SCALE)).astype(np.int32)
+    return np.clip(np.floor(1 - np.log(points) / np.log(SCALE)), -32768, 32767).astype(np.int16)
 
 
 def likely_similarity(equal: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -72,43 +75,76 @@ def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if not len(batch):
             continue
-        registers = np.frombuffer(b"".join(batch["registers"]), np.int32).reshape(-1, BANDS, ROWS).astype(np.uint64)
+        registers = np.frombuffer(b"".join(batch["registers"]), np.int16).reshape(-1, BANDS, ROWS).astype(np.uint64)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), registers.shape[:2])
         for i in range(ROWS):
             keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, i])
-        yield pd.DataFrame({"node": np.repeat(batch["node"].to_numpy(), BANDS), "band": keys.ravel().view(np.int64)})
+        yield pd.DataFrame({
+            "node": np.repeat(batch["node"].to_numpy(), BANDS), "slot": np.tile(np.arange(BANDS, dtype=np.int32), len(batch)), "band": keys.ravel().view(np.int64),
+        })
 
 
-def _promising(least: float):
-    """Keep pairs whose registers leave the similarity possible (five standard deviations)."""
-    slack = 5 * (least * (1 - least) / REGISTERS) ** 0.5
+def _common(own: bytes, other: bytes) -> tuple[int, int]:
+    """Sizes of the intersection and the union of two sorted sets."""
+    own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
+    if len(own) > len(other):
+        own, other = other, own
+    at = np.searchsorted(other, own)
+    common = int((other[np.minimum(at, len(other) - 1)] == own).sum())
+    return common, len(own) + len(other) - common
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(batch[c]), np.int32).reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
-                sizes = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
-                enough = (likely_similarity((a == b).sum(1), *sizes) >= least - slack) & (100 * np.minimum(*sizes) >= round(100 * least) * np.maximum(*sizes))
-                yield batch.loc[enough, ["a", "b"]]
 
-    return keep
+def _possible(similarity: np.ndarray, percent: int) -> np.ndarray:
+    """Whether a pair of this estimate can reach the limit (five standard deviations)."""
+    least = percent / 100
+    return similarity >= least - 5 * (least * (1 - least) / REGISTERS) ** 0.5
 
 
 def _similar(percent: int):
-    """Keep pairs whose full sets reach the similarity."""
+    """Keep pairs whose registers leave the similarity possible and whose full sets reach it."""
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for own, other in zip(batch["set_a"], batch["set_b"]):
-                own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
-                common = len(own) + len(other) - len(np.union1d(own, other))
-                found.append(100 * common >= percent * (len(own) + len(other) - common))
+            if not len(batch):
+                continue
+            a, b = (np.frombuffer(b"".join(batch[c]), np.int16).reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
+            sizes = (batch[c].str.len().to_numpy() // 8 for c in ("set_a", "set_b"))
+            batch = batch[_possible(likely_similarity((a == b).sum(1), *sizes), percent)]
+            found = [100 * common >= percent * union for common, union in map(_common, batch["set_a"], batch["set_b"])]
             yield batch.loc[np.array(found, bool), ["a", "b"]]
 
     return keep
 
 
+def _links_across(percent: int):
+    """Links between the components that meet in one cell of a band, one for each pair that they join."""
+
+    def link(cell: pd.DataFrame) -> pd.DataFrame:
+        nodes, sets, block = cell["node"].to_numpy(), cell["own"].to_numpy(), cell["block"].to_numpy()
+        registers = np.frombuffer(b"".join(cell["registers"]), np.int16).reshape(-1, BANDS, ROWS)
+        sizes = np.array([len(s) // 8 for s in sets])
+        component = np.unique(cell["component"], return_inverse=True)[1]
+        slot, one_block = cell["slot"].iloc[0], block.min() == block.max()
+        found = []
+        largest = np.bincount(component).argmax()
+        for x in np.flatnonzero(component != largest):
+            equal = registers == registers[x]
+            agree = equal.all(2)
+            # A pair that shares several bands is compared in the first of them.
+            due = (component != component[x]) & (agree.argmax(1) == slot) & agree[:, slot] & (one_block | (block != block[x]))
+            likely = likely_similarity(equal.sum((1, 2)), sizes, sizes[x])
+            due &= _possible(likely, percent)
+            for y in sorted(np.flatnonzero(due), key=lambda y: -likely[y]):
+                if component[y] != component[x]:
+                    common, union = _common(sets[x], sets[y])
+                    if 100 * common >= percent * union:
+                        found.append((nodes[x], nodes[y]))
+                        component[component == component[y]] = component[x]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return link
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Group documents (doc_id, text, any other columns) linked by similar shingle sets.
 
@@ -125,39 +161,42 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     # Equal sets are one node, named by its smallest document.
     nodes = staged(
         sketches.filter("name is not null and doc_id is not null").groupBy("name")
-        .agg(F.min("doc_id").alias("node"), F.first("registers").alias("registers"), F.first("n_shingles").alias("size")),
+        .agg(F.min("doc_id").alias("node"), F.first("registers").alias("registers")),
         "sketch-nodes",
     )
-    bands = staged(nodes.select("node", "registers").mapInPandas(_banded, "node bigint, band bigint"), "sketch-bands")
+    bands = staged(nodes.select("node", "registers").mapInPandas(_banded, "node bigint, slot int, band bigint"), "sketch-bands")
     shared = staged(bands.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1"), "shared-bands")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose full sets are similar."""
-        known = [nodes.select(F.col("node").alias(c), F.col("registers").alias(f"registers_{c}"), F.col("size").alias(f"size_{c}")) for c in "ab"]
-        likely = staged(pairs.distinct().join(known[0], "a").join(known[1], "b").mapInPandas(_promising(percent / 100), "a bigint, b bigint"), "likely-pairs")
-        wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+    members = bands.join(shared, "band")
+    wanted = members.select(F.col("node").alias("doc_id")).distinct()
 
-        def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield pd.DataFrame({"node": batch["doc_id"], "own": [shingle_set(text, shingle_words).tobytes() for text in batch["text"]]})
+    def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["doc_id"], "own": [shingle_set(text, shingle_words).tobytes() for text in batch["text"]]})
 
-        sets = staged(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(full, "node bigint, own binary"), "shingle-sets")
-        sides = [sets.select(F.col("node").alias(c), F.col("own").alias(f"set_{c}")) for c in "ab"]
-        return staged(likely.join(sides[0], "a").join(sides[1], "b").mapInPandas(_similar(percent), "a bigint, b bigint"), "verified-links")
+    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(full, "node bigint, own binary")
+    sets = staged(sets.join(nodes.select("node", "registers"), "node"), "shingle-sets")
 
     # First each document against the smallest of its bands: a group of copies
     # is linked without listing its pairs.
-    members = bands.join(shared, "band")
-    links = verified(members.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    pairs = members.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    sides = [sets.select(F.col("node").alias(c), F.col("own").alias(f"set_{c}"), F.col("registers").alias(f"registers_{c}")) for c in "ab"]
+    links = staged(pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(_similar(percent), "a bigint, b bigint"), "verified-links")
     components = staged(connected_components(links), "components")
-    # Then all pairs of a band that are still apart, so that no link is lost.
-    placed = staged(
-        members.join(components, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")), "placed-bands"
-    )
+
+    # Then, within bands whose documents are still apart, all against all, so
+    # that no link is lost.  Large bands are cut into blocks that meet in cells.
+    placed = staged(members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-bands")
     torn = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("band")
-    left = placed.join(torn, "band")
-    pairs = left.alias("x").join(left.alias("y"), "band").filter("x.component <> y.component and x.node < y.node").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    more = verified(pairs)
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    cells = (
+        placed.join(torn, "band")
+        .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
+        .join(sets, "node")
+    )
+    more = staged(cells.groupBy("band", "row", "column").applyInPandas(_links_across(percent), "a bigint, b bigint"), "later-links")
     if not more.isEmpty():
         components = staged(connected_components(links.union(more)), "components")
 
