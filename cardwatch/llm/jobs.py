@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, page_text, personal_data, quality_rules
+from cardwatch.llm import exact_dedup, line_dedup, lm_scoring, mixing, near_dedup, packing, page_text, personal_data, quality_rules
 from cardwatch.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def repeated_text_units(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to, by shingles of four words."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a bigram model of all documents."""
+    return lm_scoring.backoff_scores(read_table(spark, folder, "documents"))
