@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.llm import exact_dedup, line_dedup, lm_scoring, mixing, near_dedup, packing, page_text, personal_data, quality_rules
+from cardwatch.llm import exact_dedup, line_dedup, lm_scoring, mixing, near_dedup, packing, page_text, personal_data, quality_rules, substring_dedup
 from cardwatch.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score under a bigram model of all documents."""
     return lm_scoring.backoff_scores(read_table(spark, folder, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the bytes that go because an earlier document has them."""
+    return substring_dedup.repeated_passages(read_table(spark, folder, "documents")).drop("removed")
