@@ -36,9 +36,10 @@ _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, REGISTERS, dtype=np.u
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """Register values of a non-empty set of 64-bit hashes."""
-    least = np.empty(REGISTERS, np.uint64)
-    for i, multiplier in enumerate(_MULTIPLIERS):
-        least[i] = (shingles * multiplier ^ (shingles >> np.uint64(29))).min()
+    least = np.full(REGISTERS, np.uint64(2**64 - 1))
+    for at in range(0, len(shingles), 1000):
+        some = shingles[at : at + 1000]
+        np.minimum(least, (np.multiply.outer(_MULTIPLIERS, some) ^ (some >> np.uint64(29))).min(1), out=least)
     points = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64)  # exponentially distributed
     return np.clip(np.floor(1 - np.log(points) / np.log(SCALE)), -32768, 32767).astype(np.int16)
 
@@ -117,15 +118,24 @@ def _similar(percent: int):
 
 
 def _links_across(percent: int):
-    """Links between the components that meet in one cell of a band, one for each pair that they join."""
+    """Links between the components that meet in the cells of bands, one for each pair that they join."""
+
+    def link_all(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["band", "row", "column"], ignore_index=True)
+        place = cells[["band", "row", "column"]].to_numpy()
+        cuts = np.append(np.flatnonzero(np.append(True, (place[1:] != place[:-1]).any(1))), len(cells))
+        columns = [cells[c].to_numpy() for c in ("node", "own", "block", "component", "slot")]
+        registers = np.frombuffer(b"".join(cells["registers"]), np.int16).reshape(-1, BANDS, ROWS)
+        found = [pair for a, b in zip(cuts, cuts[1:]) for pair in link(*(c[a:b] for c in columns), registers[a:b])]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    def link(cell: pd.DataFrame) -> pd.DataFrame:
-        nodes, sets, block = cell["node"].to_numpy(), cell["own"].to_numpy(), cell["block"].to_numpy()
-        registers = np.frombuffer(b"".join(cell["registers"]), np.int16).reshape(-1, BANDS, ROWS)
-        sizes = np.array([len(s) // 8 for s in sets])
-        component = np.unique(cell["component"], return_inverse=True)[1]
-        slot, one_block = cell["slot"].iloc[0], block.min() == block.max()
+    def link(nodes, sets, block, component, slots, registers) -> list[tuple[int, int]]:
         found = []
+        if component.min() == component.max():
+            return found
+        sizes = np.array([len(s) // 8 for s in sets])
+        component = np.unique(component, return_inverse=True)[1]
+        slot, one_block = slots[0], block.min() == block.max()
         largest = np.bincount(component).argmax()
         for x in np.flatnonzero(component != largest):
             equal = registers == registers[x]
@@ -140,9 +150,9 @@ def _links_across(percent: int):
                     if 100 * common >= percent * union:
                         found.append((nodes[x], nodes[y]))
                         component[component == component[y]] = component[x]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        return found
 
-    return link
+    return link_all
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -194,9 +204,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
+        .withColumn("heap", F.pmod(F.xxhash64("band", "row", "column"), F.lit(1 + nodes.count() // BLOCK)))
         .join(sets, "node")
     )
-    more = staged(cells.groupBy("band", "row", "column").applyInPandas(_links_across(percent), "a bigint, b bigint"), "later-links")
+    more = staged(cells.groupBy("heap").applyInPandas(_links_across(percent), "a bigint, b bigint"), "later-links")
     if not more.isEmpty():
         components = staged(connected_components(links.union(more)), "components")
 
