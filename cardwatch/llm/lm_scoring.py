@@ -26,8 +26,8 @@ from cardwatch.llm.staging import staged
 BACKOFF = 0.4
 
 #: Words that a chunk of documents and a partition of the count tables hold, about.
-CHUNK_WORDS = 2_000_000
-TABLE_GRAMS = 4_000_000
+CHUNK_WORDS = 1_000_000
+TABLE_GRAMS = 2_000_000
 
 
 def _packed(values: np.ndarray) -> bytes:
