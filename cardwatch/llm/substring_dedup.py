@@ -30,7 +30,10 @@ from cardwatch.llm.suffix_order import suffix_order
 LENGTH, GRAM = 50, 20
 
 #: Text that a shard holds on average.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
+
+#: Text that a task gathers before it deals it out to the shards.
+GATHERED_BYTES = 4_000_000
 
 _BASE = 0xD1342543DE82EF95
 _SLICE = 1 << 20
@@ -121,33 +124,42 @@ def _stretches(bits: int):
     """The text behind shared names, gathered per shard."""
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gathered, size = [], 0
         for batch in batches:
-            gathered = []
-            for key, doc_id, text, wanted in zip(batch["key"], batch["rank"], batch["text"], batch["names"]):
+            for key, rank, text, wanted in zip(batch["key"], batch["rank"], batch["text"], batch["names"]):
                 data = _bytes(text)
                 names, starts, ends = named_stretches(data)
                 own = np.isin(names, np.frombuffer(b"".join(wanted), np.uint64))
                 names, starts, lengths = names[own], starts[own], ends[own] - starts[own] + LENGTH - 1
-                places = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-                gathered.append((_parts(names, bits), np.full(len(names), key), np.full(len(names), doc_id), starts, lengths, data[places]))
-            if not gathered:
-                continue
-            part, *columns, text = (np.concatenate(c) for c in zip(*gathered))
-            ends = np.cumsum(columns[-1])
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
-            rows = []
-            for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if a < b:
-                    own = order[a:b]
-                    lengths = columns[-1][own]
-                    places = np.arange(lengths.sum()) + np.repeat(ends[own] - np.cumsum(lengths), lengths)
-                    rows.append((p, *(c[own].astype(np.int64).tobytes() for c in columns), text[places].tobytes()))
-            yield pd.DataFrame(rows, columns=["part", "keys", "ranks", "starts", "lengths", "text"])
+                gathered.append((_parts(names, bits), np.full(len(names), key), np.full(len(names), rank), starts, lengths, _taken(data, starts, lengths)))
+                size += len(gathered[-1][-1])
+                if size >= GATHERED_BYTES:
+                    yield dealt(gathered)
+                    gathered, size = [], 0
+        if gathered:
+            yield dealt(gathered)
+
+    def dealt(gathered: list) -> pd.DataFrame:
+        part, *columns, text = (np.concatenate(c) for c in zip(*gathered))
+        lengths = columns[-1]
+        begins = np.cumsum(lengths) - lengths
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
+        rows = []
+        for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                own = order[a:b]
+                rows.append((p, *(c[own].astype(np.int64).tobytes() for c in columns), _taken(text, begins[own], lengths[own]).tobytes()))
+        return pd.DataFrame(rows, columns=["part", "keys", "ranks", "starts", "lengths", "text"])
 
     return gather
 
 
+def _taken(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The given stretches of ``data``, one after the other."""
+    return data[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)]
+
+
 def _earliest(text: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """For every place of ``text``, the smallest rank of the equal strings of 50 bytes."""
     lowest = np.empty(len(text), np.int64)
