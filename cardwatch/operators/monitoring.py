@@ -14,8 +14,7 @@ def approx_daily_active_cards(facts: DataFrame, relative_sd: float = 0.01) -> Da
     HyperLogLog++ sketches are built map-side and merged, so the cost is one
     pass and a shuffle of one small sketch per day and task, whatever the
     history's size.  With ``relative_sd`` 0.01 the estimate stays well inside
-    5% of the exact count; small days are counted exactly by the sketch's
-    sparse mode.  Repeated rows do not change the count.
+    5% of the exact count.  Repeated rows do not change the count.
     """
     return (
         facts.filter(F.col("trans_date").isNotNull() & F.col("card_num").isNotNull())

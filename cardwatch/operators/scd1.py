@@ -15,24 +15,24 @@ def upsert(target: DataFrame, extract: DataFrame, key: str, attributes: list[str
     differs takes the extract's attributes, keeps its ``create_dt`` and gets
     ``update_dt`` = ``as_of``; a matched row without difference is unchanged;
     an extract row without a match is inserted with ``create_dt`` = ``as_of``
-    and ``update_dt`` NULL.  Nothing is deleted.  One full outer join on the
-    key does it, shuffling both sides by the key.
+    and ``update_dt`` NULL.  Nothing is deleted.
+
+    Ids may repeat on both sides.  Every target row stays one row: of several
+    extract rows with its id, the smallest in the order of the attributes
+    counts.  A NULL id matches nothing.
     """
-    t = target.select(key, *attributes, "create_dt", "update_dt").withColumn("_t", F.lit(True)).alias("t")
-    e = extract.select(key, *attributes).withColumn("_e", F.lit(True)).alias("e")
-    joined = t.join(e, F.col(f"t.{key}") == F.col(f"e.{key}"), "full_outer")
-    matched = F.col("t._t").isNotNull() & F.col("e._e").isNotNull()
+    values = F.struct(*attributes)
+    latest = extract.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(values).alias("_new"))
+    joined = target.select(key, *attributes, "create_dt", "update_dt").join(latest, key, "left")
     differs = F.lit(False)
     for a in attributes:
-        differs = differs | ~F.col(f"t.{a}").eqNullSafe(F.col(f"e.{a}"))
-    only_e = F.col("t._t").isNull()
-    take_e = only_e | (matched & differs)
+        differs = differs | ~F.col(a).eqNullSafe(F.col("_new")[a])
+    changed = F.col("_new").isNotNull() & differs
     day = F.lit(as_of).cast("date")
-    cols = [F.coalesce(F.col(f"t.{key}"), F.col(f"e.{key}")).alias(key)]
-    cols += [F.when(take_e, F.col(f"e.{a}")).otherwise(F.col(f"t.{a}")).alias(a) for a in attributes]
-    cols.append(F.when(only_e, day).otherwise(F.col("t.create_dt")).alias("create_dt"))
-    cols.append(
-        F.when(only_e, F.lit(None).cast("date")).when(matched & differs, day).otherwise(F.col("t.update_dt"))
-        .alias("update_dt")
+    kept = joined.select(
+        key, *(F.when(changed, F.col("_new")[a]).otherwise(F.col(a)).alias(a) for a in attributes),
+        "create_dt", F.when(changed, day).otherwise(F.col("update_dt")).alias("update_dt"),
     )
-    return joined.select(*cols)
+    added = extract.join(target.select(key), key, "left_anti").select(
+        key, *attributes, day.alias("create_dt"), F.lit(None).cast("date").alias("update_dt"))
+    return kept.unionByName(added)

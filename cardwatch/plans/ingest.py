@@ -67,8 +67,8 @@ def plan_ingest(listing: DataFrame, log: DataFrame, feed_transactions: DataFrame
 
     Steps: mark interrupted log rows; discover and register the landing files;
     validate their dates; load every accepted, readable delivery; and log each
-    file's outcome (``unreadable`` for files in ``unreadable``; by default the
-    empty files of the listing).  ``history`` is the stored terminal history
+    file's outcome (``unreadable`` for files in ``unreadable`` and for the empty
+    files of the listing).  ``history`` is the stored terminal history
     before the run.
     """
     spark = listing.sparkSession
@@ -84,10 +84,9 @@ def plan_ingest(listing: DataFrame, log: DataFrame, feed_transactions: DataFrame
         [(r.file_name, r.info_type, r.file_date, r.data_format, r.file_date_computed, r.error) for r in found], _VALIDATED)
     registered = file_log.record_validation(file_log.register_files(log, files, run_ts), validated, run_ts)
 
-    if unreadable is None:
-        bad_names = {r.file_name for r in found if r.size_bytes == 0}
-    else:
-        bad_names = {r[0] for r in unreadable.select("file_name").distinct().collect()}
+    bad_names = {r.file_name for r in found if r.size_bytes == 0}
+    if unreadable is not None:
+        bad_names |= {r[0] for r in unreadable.select("file_name").distinct().collect()}
     bad = spark.createDataFrame([(n,) for n in sorted(bad_names)], "file_name string")
     accepted = [r for r in found if r.error is None and r.file_name not in bad_names]
     loadable = spark.createDataFrame(

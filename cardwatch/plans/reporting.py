@@ -4,8 +4,8 @@ Every step that stores something is restartable:
 
 * the ingest stages all of its results under a journal folder named after the
   run clock before touching a table, then applies them table by table,
-  marking each step done.  A restarted run with the same clock resumes at
-  the first step not marked done, so nothing is stored twice.
+  marking each step done.  The next run, whatever its clock, first finishes
+  what a stopped one had staged, so nothing is lost or stored twice.
 * the fraud refresh appends only hits not yet in the ledger, and rebuilds
   the report's touched days from a staged copy, so a rerun repairs a failed one.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.operators import file_log, ledger, report
@@ -53,6 +54,18 @@ class _Journal:
         self.wh = wh
         self.root = f"{wh.root}/_ingest_runs/{run_ts:%Y%m%dT%H%M%S%f}"
 
+    @classmethod
+    def unfinished(cls, wh: Warehouse) -> dt.datetime | None:
+        """Clock of a run that had staged its results but did not apply them all."""
+        fs, root = wh._fs(f"{wh.root}/_ingest_runs")
+        clocks = sorted(st.getPath().getName() for st in fs.listStatus(root)) if fs.exists(root) else []
+        for clock in clocks:
+            run_ts = dt.datetime.strptime(clock, "%Y%m%dT%H%M%S%f")
+            journal = cls(wh, run_ts)
+            if journal.done("log") and not journal.finished("disposition"):
+                return run_ts
+        return None
+
     def path(self, step: str) -> str:
         return f"{self.root}/{step}"
 
@@ -70,13 +83,18 @@ class _Journal:
 
 
 def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool = False,
-               stop_after: str | None = None, dedupe_batch: bool = False) -> DataFrame:
+               stop_after: str | None = None, dedupe_batch: bool = False,
+               unreadable: DataFrame | None = None) -> DataFrame:
     """Ingest every landing delivery into the warehouse at the clock ``run_ts``.
 
     Marks interrupted log rows, registers and validates the landing files,
     appends facts (bad rows to the quarantine table) and blacklist rows,
     publishes the folded terminal history and the control log, and records
     the archive target of every file the run finished.
+    ``unreadable`` lists deliveries (``file_name``) that could not be read when
+    they were staged; empty files of the listing count as unreadable anyway.
+    If an earlier run stopped after staging its results, this call finishes that
+    run at its own clock and does nothing else; new deliveries wait for the next.
     ``stop_after`` names a step after which to stop, as a crash would.
     Returns the failed files of this run (the latest file errors).
     """
@@ -84,12 +102,13 @@ def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool
     adopt_stored_state(wh, inputs)
     if seed:
         wh.seed_if_empty(master_sources(inputs))
+    run_ts = _Journal.unfinished(wh) or run_ts
     journal = _Journal(wh, run_ts)
     if not journal.done("log"):
         plan = plan_ingest(
             inputs.landing_files, wh.read("meta_file_processing_log"), inputs.feed_transactions,
             inputs.feed_blacklist, inputs.feed_terminals, wh.read("dwh_dim_terminals_hist"),
-            None, run_ts,
+            unreadable, run_ts,
             stored_facts=wh.read("dwh_fact_transactions"), stored_blacklist=wh.read("dwh_fact_passport_blacklist"),
             dedupe_batch=dedupe_batch,
         )
@@ -100,8 +119,8 @@ def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool
         plan.log.write.mode("overwrite").parquet(journal.path("log"))
     steps = [
         ("facts", lambda: wh.append("dwh_fact_transactions", spark.read.parquet(journal.path("facts")))),
-        ("quarantine", lambda: spark.read.parquet(journal.path("quarantine")).write.mode("append")
-         .parquet(f"{wh.root}/{QUARANTINE_TABLE}")),
+        ("quarantine", lambda: spark.read.parquet(journal.path("quarantine")).write.mode("overwrite")
+         .parquet(f"{wh.root}/{QUARANTINE_TABLE}/load={run_ts:%Y%m%dT%H%M%S%f}")),
         ("blacklist", lambda: wh.append("dwh_fact_passport_blacklist", spark.read.parquet(journal.path("blacklist")))),
         ("history", lambda: wh.publish("dwh_dim_terminals_hist", spark.read.parquet(journal.path("history")))),
         ("log", lambda: wh.publish("meta_file_processing_log", spark.read.parquet(journal.path("log")))),
@@ -168,15 +187,19 @@ def refresh_report(wh: Warehouse, run_ts: dt.datetime, request: DataFrame | None
 def replace_report_window(wh: Warehouse, fresh: DataFrame, start: dt.datetime, end: dt.datetime) -> None:
     """Replace the report rows of ``[start, end)`` by ``fresh``, rewriting only the touched days.
 
-    The surviving rows of the touched days and the fresh rows are staged in
-    the checkpoint folder first, then written over those day partitions; a
-    day left without rows is emptied.  Rows of other days are not touched.
+    An id with facts on several days can give fresh rows outside the window, so
+    the touched days are those of the window and of every fresh row.  Their
+    surviving rows and the fresh rows are staged in the checkpoint folder first,
+    then written over those day partitions; a day left without rows is emptied.
+    Rows of other days are not touched.
     """
-    days = _days_touched(start, end)
-    current = wh.read_days("rep_fraud", days[0], days[-1])
-    staged_path = scratch_path(wh.spark, "report-window")
+    fresh_path, staged_path = scratch_path(wh.spark, "fresh-report"), scratch_path(wh.spark, "report-window")
+    fresh.write.parquet(fresh_path)
+    fresh = wh.spark.read.schema(fresh.schema).parquet(fresh_path)
+    days = set(_days_touched(start, end)) | {r[0] for r in fresh.select(F.to_date("event_dt")).distinct().collect()}
+    current = wh.rows_of_days("rep_fraud", list(days))
     report.replace_window(current, fresh, start, end).write.parquet(staged_path)
-    wh.replace_days("rep_fraud", wh.spark.read.schema(schemas.FRAUD_REPORT).parquet(staged_path), days)
+    wh.replace_days("rep_fraud", wh.spark.read.schema(schemas.FRAUD_REPORT).parquet(staged_path), list(days))
 
 
 def _days_touched(start: dt.datetime, end: dt.datetime) -> list[dt.date]:

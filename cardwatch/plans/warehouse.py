@@ -118,6 +118,15 @@ class Warehouse:
         df = self.spark.read.schema(self.schema(table)).parquet(path)
         return df.filter(F.col(part).between(F.lit(first), F.lit(last))).select(*self._columns(table, lineage))
 
+    def rows_of_days(self, table: str, days: list[dt.date | None], lineage: bool = False) -> DataFrame:
+        """Rows of a day-partitioned table on exactly these days; None names rows without a day."""
+        _, part = schemas.WAREHOUSE_TABLES[table]
+        df = self.spark.read.schema(self.schema(table)).parquet(self.current_path(table))
+        wanted = F.col(part).isin([d for d in days if d is not None])
+        if None in days:
+            wanted = F.col(part).isNull() | wanted
+        return df.filter(wanted).select(*self._columns(table, lineage))
+
     def is_empty(self, table: str) -> bool:
         return self.read(table).isEmpty()
 
@@ -159,24 +168,30 @@ class Warehouse:
         self._writer(table, df, "errorifexists").parquet(path)
         return path
 
-    def replace_days(self, table: str, rows: DataFrame, days: list[dt.date]) -> None:
+    def replace_days(self, table: str, rows: DataFrame, days: list[dt.date | None]) -> None:
         """Overwrite the given day partitions of a day-partitioned table with ``rows``.
 
-        ``rows`` must not read from the partitions being replaced (stage them
-        first).  Days that receive rows are overwritten in one dynamic
-        partition overwrite; days that receive none are emptied by overwriting
-        the partition itself.
+        ``days`` may hold None for rows without a day.  ``rows`` must not read
+        from the partitions being replaced (stage them first), and rows of any
+        other day are refused: writing them would drop what that day holds.
+        Days that receive rows are overwritten in one dynamic partition
+        overwrite; days that receive none are emptied by overwriting the
+        partition itself.
         """
         _, part = schemas.WAREHOUSE_TABLES[table]
         path = self.current_path(table)
         staged = self._with_day(table, rows)
+        filled = {r[0] for r in staged.select(part).distinct().collect()}
+        if filled - set(days):
+            raise ValueError(f"rows of {sorted(map(str, filled - set(days)))} are outside the days to replace in {table}")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(path))
-        filled = {r[0] for r in staged.select(part).distinct().collect()}
         base, _ = schemas.WAREHOUSE_TABLES[table]
-        for day in sorted(set(days) - filled):
-            empty = self.spark.createDataFrame([], base)
-            empty.write.mode("overwrite").parquet(f"{path}/{part}={day.isoformat()}")
+        for day in set(days) - filled:
+            name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+            fs, folder = self._fs(f"{path}/{part}={name}")
+            if fs.exists(folder):
+                self.spark.createDataFrame([], base).write.mode("overwrite").parquet(f"{path}/{part}={name}")
 
     # -- S7: seeding ----------------------------------------------------
 

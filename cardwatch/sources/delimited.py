@@ -5,7 +5,7 @@ whose columns come in another order would silently swap values.  The header
 line of each file is read first (a few bytes per file, on the driver, like a
 directory listing); files sharing a header are then read together in one scan
 with that header as their schema, and the groups are united by column name.
-Every value stays text exactly as written; an empty field reads as NULL.
+Every value stays text exactly as written, quotes included; an empty field reads as NULL.
 """
 
 from __future__ import annotations
@@ -14,27 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_HEADER_LIMIT = 1 << 20
-
 
 def read_first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a file without its line break; None for an empty file."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
     try:
-        data = bytearray()
-        while len(data) < _HEADER_LIMIT:
-            b = stream.read()
-            if b < 0 or b == 10:
-                break
-            data.append(b)
+        line = reader.readLine()
     finally:
-        stream.close()
-    if not data:
-        return None
-    return data.decode("utf-8-sig").rstrip("\r")
+        reader.close()
+    return line.removeprefix("\ufeff") if line else None
 
 
 def file_name_of(path: str) -> str:
@@ -67,8 +58,7 @@ def read_delimited(spark: SparkSession, paths: list[str], columns: list[str], se
             spark.read.schema(schema)
             .option("header", True)
             .option("sep", sep)
-            .option("quote", '"')
-            .option("escape", '"')
+            .option("quote", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")

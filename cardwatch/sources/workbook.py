@@ -121,7 +121,8 @@ def read_workbooks(spark: SparkSession, paths: list[str], columns: list[str]) ->
     if not paths:
         return spark.createDataFrame([], schema)
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    spread = files.repartition(max(1, len(paths)), "path")
+    # As many ranges as paths: each workbook has a task of its own.
+    spread = files.repartitionByRange(len(paths), "path")
     return spread.mapInArrow(_decoder(columns), schema)
 
 

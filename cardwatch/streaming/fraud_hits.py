@@ -22,7 +22,7 @@ from cardwatch.functions.parsing import ntz
 from cardwatch.operators import ledger
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import scratch_path
-from cardwatch.streaming.incremental import feed_schema, load_transactions_batch
+from cardwatch.streaming.incremental import batch_name, feed_schema, load_transactions_batch
 
 HITS_TABLE = "dwh_stream_fraud_hits"
 
@@ -72,7 +72,7 @@ def run_fraud_hit_stream(wh: Warehouse, source: str, checkpoint: str, files: Dat
                                      "file_name string, file_date_computed date")
 
     def on_batch(df: DataFrame, epoch: int) -> None:
-        changed = load_transactions_batch(wh, df, accepted)
+        changed = load_transactions_batch(wh, df, accepted, batch_name(checkpoint, epoch))
         touched = set(changed) | {d + dt.timedelta(days=1) for d in changed}
         if touched:
             refresh_hits(wh, sorted(touched), options)

@@ -6,22 +6,24 @@ goes through ``foreachBatch`` into the warehouse with the same semantics as
 the batch ingest, whatever order the deliveries arrive in:
 
 * transactions: rows of an id from the delivery that sorts first (file date,
-  then name) win.  A batch is combined with the stored rows of its ids; stored
-  rows of a delivery that now loses are removed by rewriting only the day
-  partitions that hold them; rows of NULL ids are stored once per delivery.
+  then name) win.  A batch is combined with the stored rows of its ids, and only
+  the day partitions that gain or lose rows are rewritten.
 * blacklist: the same per passport; the table is small and is republished.
 * terminals: snapshot rows are retained; a snapshot newer than every applied
   one is folded onto the current history, an older one triggers a refold of
   the base history with all retained snapshots.  (A delivery without rows
   gives the stream nothing to see; the batch ingest handles such a snapshot.)
 
-Progress is checkpointed per stream; a replayed batch finds its rows stored
-and adds nothing, and a restart resumes after the last committed batch.
+Progress is checkpointed per stream.  A batch stages all that it changes under
+its own id before it touches a table; a replay applies the same results again.
+A delivery may arrive in several parts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,108 +45,110 @@ def feed_schema(feed: str) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in [*schemas.FEED_COLUMNS[feed], "file_name"]])
 
 
-def _stored_ids(stored: DataFrame, key: str, batch_keys: DataFrame) -> DataFrame:
-    return stored.join(batch_keys, key, "left_semi")
+def _exists(wh: Warehouse, path: str) -> bool:
+    fs, p = wh._fs(f"{path}/_SUCCESS")
+    return fs.exists(p)
 
 
-def load_transactions_batch(wh: Warehouse, batch: DataFrame, files: DataFrame) -> list[dt.date]:
+def _staged_once(wh: Warehouse, feed: str, batch_id: str, compute: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """What a micro-batch changes, computed before any table is touched and kept under its id.
+
+    A replayed batch finds its own results and applies them again.  Applying is
+    always an overwrite, so it may happen any number of times.
+    """
+    root = f"{wh.root}/_stream_batches/{feed}/{batch_id}"
+    fs, ready = wh._fs(f"{root}/ready")
+    if not fs.exists(ready):
+        for name, frame in compute().items():
+            frame.write.mode("overwrite").parquet(f"{root}/{name}")
+        fs.create(ready, True).close()
+    parts = [st.getPath().getName() for st in fs.listStatus(wh._Path(root)) if st.isDirectory()]
+    return {name: wh.spark.read.parquet(f"{root}/{name}") for name in parts}
+
+
+def load_transactions_batch(wh: Warehouse, batch: DataFrame, files: DataFrame, batch_id: str) -> list[dt.date]:
     """Load one micro-batch of staged transaction rows; returns the days whose facts changed."""
-    spark = wh.spark
-    typed = loads.typed_transactions(batch, files)
-    quarantine = loads.quarantined_transactions(batch, files)
-    q_path = f"{wh.root}/{QUARANTINE_TABLE}"
-    if _exists(wh, q_path):
-        quarantine = quarantine.join(spark.read.parquet(q_path).select("file_name").distinct(), "file_name", "left_anti")
-    quarantine.write.mode("append").parquet(q_path)
-
-    staged_path = scratch_path(spark, "fact-batch")
-    typed.write.parquet(staged_path)
-    typed = spark.read.parquet(staged_path)
-
-    stored = wh.read("dwh_fact_transactions", lineage=True)
-    keys = typed.select("trans_id").filter(F.col("trans_id").isNotNull()).distinct()
-    existing = _stored_ids(stored, "trans_id", keys)
-    combined = existing.unionByName(typed.filter(F.col("trans_id").isNotNull()))
-    winners = loads.first_delivery_wins(combined, "trans_id", files)
-    added = winners.join(existing.select("trans_id", "file_name").distinct(), ["trans_id", "file_name"], "left_anti")
-    displaced = existing.join(winners.select("trans_id", "file_name").distinct(), ["trans_id", "file_name"], "left_anti")
-
-    null_rows = typed.filter(F.col("trans_id").isNull())
-    seen = stored.filter(F.col("trans_id").isNull()).select("file_name").distinct()
-    null_rows = null_rows.join(seen, "file_name", "left_anti")
-
-    # Stage what changes before touching the table: the rows to add and the
-    # stored rows that lose to them.
-    add_path, lost_path = scratch_path(spark, "fact-add"), scratch_path(spark, "fact-lost")
-    added.unionByName(null_rows).write.parquet(add_path)
-    displaced.select("trans_id", "file_name", F.to_date("trans_date").alias("day")).distinct().write.parquet(lost_path)
-    to_add, lost = spark.read.parquet(add_path), spark.read.parquet(lost_path)
-
-    changed = {r[0] for r in to_add.select(F.to_date("trans_date")).distinct().collect()}
-    lost_days = sorted({r[0] for r in lost.select("day").distinct().collect()} - {None})
-    if lost_days:
-        keep_path = scratch_path(spark, "fact-days")
-        current = wh.read_days("dwh_fact_transactions", lost_days[0], lost_days[-1], lineage=True)
-        current = current.filter(F.to_date("trans_date").isin(lost_days))
-        current.join(lost.select("trans_id", "file_name"), ["trans_id", "file_name"], "left_anti").write.parquet(keep_path)
-        wh.replace_days("dwh_fact_transactions", spark.read.parquet(keep_path), lost_days)
-    wh.append("dwh_fact_transactions", to_add)
-    return sorted((changed | set(lost_days)) - {None})
+    day = F.to_date("trans_date")
+
+    def changes() -> dict[str, DataFrame]:
+        spark = wh.spark
+        typed_path = scratch_path(spark, "fact-batch")
+        loads.typed_transactions(batch, files).write.parquet(typed_path)
+        typed = spark.read.parquet(typed_path)
+        stored = wh.read("dwh_fact_transactions", lineage=True)
+        keys = typed.select("trans_id").filter(F.col("trans_id").isNotNull()).distinct()
+        existing = stored.join(keys, "trans_id", "left_semi").withColumn("_arrived", F.lit(False))
+        rows = existing.unionByName(typed.withColumn("_arrived", F.lit(True)))
+        winners_path = scratch_path(spark, "fact-winners")
+        loads.first_delivery_wins(rows, "trans_id", files).write.parquet(winners_path)
+        winners = spark.read.parquet(winners_path)
+        lost_path = scratch_path(spark, "fact-lost")
+        (existing.join(winners.select("trans_id", "file_name").distinct(), ["trans_id", "file_name"], "left_anti")
+         .select("trans_id", "file_name", day.alias("day")).distinct().write.parquet(lost_path))
+        lost = spark.read.parquet(lost_path)
+        added = winners.filter("_arrived").drop("_arrived")
+        days = [r[0] for r in added.select(day.alias("day")).union(lost.select("day")).distinct().collect()]
+        left = wh.rows_of_days("dwh_fact_transactions", days, lineage=True).join(lost, ["trans_id", "file_name"], "left_anti")
+        return {
+            "facts": left.unionByName(added.select(*left.columns)),
+            "days": spark.createDataFrame([(d,) for d in days], "day date"),
+            "quarantine": loads.quarantined_transactions(batch, files),
+        }
+
+    staged = _staged_once(wh, "transactions", batch_id, changes)
+    days = [r[0] for r in staged["days"].collect()]
+    if days:
+        wh.replace_days("dwh_fact_transactions", staged["facts"], days)
+    staged["quarantine"].write.mode("overwrite").parquet(f"{wh.root}/{QUARANTINE_TABLE}/load={batch_id}")
+    return sorted(d for d in days if d is not None)
+
+
+def load_blacklist_batch(wh: Warehouse, batch: DataFrame, files: DataFrame, batch_id: str) -> None:
+    """Load one micro-batch of blacklist rows, republishing the (small) blacklist."""
 
+    def changes() -> dict[str, DataFrame]:
+        stored = wh.read("dwh_fact_passport_blacklist", lineage=True)
+        rows = stored.unionByName(loads.typed_blacklist(batch, files))
+        return {"blacklist": loads.first_delivery_wins(rows, "passport_num", files)}
 
-def _exists(wh: Warehouse, path: str) -> bool:
-    fs, p = wh._fs(f"{path}/_SUCCESS")
-    return fs.exists(p)
+    wh.publish("dwh_fact_passport_blacklist", _staged_once(wh, "passport_blacklist", batch_id, changes)["blacklist"])
 
 
-def load_blacklist_batch(wh: Warehouse, batch: DataFrame, files: DataFrame) -> None:
-    """Load one micro-batch of blacklist rows, republishing the (small) blacklist."""
-    stored = wh.read("dwh_fact_passport_blacklist", lineage=True)
-    typed = loads.typed_blacklist(batch, files)
-    fresh_files = typed.select("file_name").distinct().join(stored.select("file_name").distinct(), "file_name", "left_anti")
-    typed = typed.join(fresh_files, "file_name", "left_semi")
-    combined = stored.unionByName(typed)
-    winners = loads.first_delivery_wins(combined, "passport_num", files)
-    path = scratch_path(wh.spark, "blacklist")
-    winners.write.parquet(path)
-    wh.publish("dwh_fact_passport_blacklist", wh.spark.read.parquet(path))
-
-
-def load_terminals_batch(wh: Warehouse, batch: DataFrame, files: DataFrame) -> None:
+def load_terminals_batch(wh: Warehouse, batch: DataFrame, files: DataFrame, batch_id: str) -> None:
     """Retain one micro-batch of snapshots and bring the terminal history up to date.
 
     Snapshots newer than every one applied before are folded onto the current
-    history; an older one (a delivery arriving out of order) refolds the base
+    history; an older one, or a further part of the newest, refolds the base
     history with every retained snapshot, so the result never depends on the
     arrival order.
     """
-    spark = wh.spark
     snap_path = f"{wh.root}/{SNAPSHOT_TABLE}"
-    rows = batch.join(F.broadcast(files.select("file_name", F.col("file_date_computed").alias("snapshot_date"))),
-                      "file_name", "inner").select(*scd2.KEY_AND_ATTRS, "snapshot_date", "file_name").distinct()
-    applied: set[dt.date] = set()
-    if _exists(wh, snap_path):
-        before = spark.read.parquet(snap_path)
+
+    def changes() -> dict[str, DataFrame]:
+        spark = wh.spark
+        dated = files.select("file_name", F.col("file_date_computed").alias("snapshot_date"))
+        path = scratch_path(spark, "snapshots")
+        batch.join(dated, "file_name").select(*scd2.KEY_AND_ATTRS, "snapshot_date", "file_name").distinct().write.parquet(path)
+        rows = spark.read.parquet(path)
+        fs, p = wh._fs(snap_path)
+        before = spark.read.parquet(snap_path).select(*rows.columns) if fs.exists(p) else rows.limit(0)
         applied = {r[0] for r in before.select("snapshot_date").distinct().collect()}
-        rows = rows.join(before.select("file_name").distinct(), "file_name", "left_anti")
-    staged = scratch_path(spark, "snapshots")
-    rows.write.parquet(staged)
-    rows = spark.read.parquet(staged)
-    arriving = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
-    if not arriving:
-        return
-    rows.write.mode("append").parquet(snap_path)
-    if applied and min(arriving) <= max(applied):
-        base = spark.read.parquet(f"{wh.root}/{BASE_HISTORY}")
-        snaps = spark.read.parquet(snap_path).select(*scd2.KEY_AND_ATTRS, "snapshot_date").distinct()
-        days = sorted(applied | arriving)
-    else:
-        base = wh.read("dwh_dim_terminals_hist")
-        snaps = rows.select(*scd2.KEY_AND_ATTRS, "snapshot_date").distinct()
-        days = sorted(arriving)
-    path = scratch_path(spark, "history")
-    scd2.fold_snapshots(base, snaps, days).write.parquet(path)
-    wh.publish("dwh_dim_terminals_hist", spark.read.parquet(path))
+        arriving = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
+        if applied and arriving and min(arriving) <= max(applied):
+            base, snapshots, days = spark.read.parquet(f"{wh.root}/{BASE_HISTORY}"), before.union(rows), applied | arriving
+        else:
+            base, snapshots, days = wh.read("dwh_dim_terminals_hist"), rows, arriving
+        snapshots = snapshots.select(*scd2.KEY_AND_ATTRS, "snapshot_date").distinct()
+        return {"snapshots": rows, "history": scd2.fold_snapshots(base, snapshots, sorted(days)) if days else base}
+
+    staged = _staged_once(wh, "terminals", batch_id, changes)
+    staged["snapshots"].write.mode("overwrite").parquet(f"{snap_path}/load={batch_id}")
+    wh.publish("dwh_dim_terminals_hist", staged["history"])
+
+
+def batch_name(checkpoint: str, epoch: int) -> str:
+    """Names a micro-batch for good: streams with other checkpoints count their batches from 0 too."""
+    return f"{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}-{epoch}"
 
 
 def start_feed_stream(spark: SparkSession, feed: str, source: str, checkpoint: str, handler,
@@ -156,7 +160,7 @@ def start_feed_stream(spark: SparkSession, feed: str, source: str, checkpoint: s
         .parquet(source)
     )
     return (
-        stream.writeStream.foreachBatch(lambda df, epoch: handler(df))
+        stream.writeStream.foreachBatch(lambda df, epoch: handler(df, batch_name(checkpoint, epoch)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -179,12 +183,12 @@ def run_incremental_ingest(wh: Warehouse, sources: dict[str, str], checkpoint_ro
                                      "file_name string, file_date_computed date")
     changed: list[dt.date] = []
 
-    def on_transactions(df: DataFrame) -> None:
-        changed.extend(load_transactions_batch(wh, df, accepted))
+    def on_transactions(df: DataFrame, batch_id: str) -> None:
+        changed.extend(load_transactions_batch(wh, df, accepted, batch_id))
 
     handlers = {
-        "passport_blacklist": lambda df: load_blacklist_batch(wh, df, accepted),
-        "terminals": lambda df: load_terminals_batch(wh, df, accepted),
+        "passport_blacklist": lambda df, batch_id: load_blacklist_batch(wh, df, accepted, batch_id),
+        "terminals": lambda df, batch_id: load_terminals_batch(wh, df, accepted, batch_id),
         "transactions": on_transactions,
     }
     for feed, handler in handlers.items():
