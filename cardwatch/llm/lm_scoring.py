@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +27,17 @@ from cardwatch.llm.staging import staged
 BACKOFF = 0.4
 
 #: Words that a chunk of documents and a partition of the count tables hold, about.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 500_000
 TABLE_GRAMS = 2_000_000
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers byte plane by byte plane: the many zero bytes lie together and compress."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers compressed byte plane by byte plane: the many zero bytes lie together."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
