@@ -30,9 +30,9 @@ from cardwatch.llm.suffix_order import suffix_order
 LENGTH, GRAM = 50, 20
 
 #: Text that a shard holds on average.
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 1_000_000
 
-#: Text that a task gathers before it deals it out to the shards.
+#: Text that a task handles before it deals out what it found.
 GATHERED_BYTES = 4_000_000
 
 _BASE = 0xD1342543DE82EF95
@@ -84,19 +84,30 @@ def _named(bits: int):
     """The names of all documents of a batch, one row per partition."""
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, keys, size = [], [], 0
         for batch in batches:
-            found = [np.unique(named_stretches(_bytes(text))[0]) for text in batch["text"]]
-            keys = np.repeat(batch["key"].to_numpy(np.int64), [len(f) for f in found])
-            names = np.concatenate([*found, np.empty(0, np.uint64)])
-            order = np.argsort(names)
-            names, keys = names[order], keys[order]
-            cuts = np.searchsorted(_parts(names, bits), np.arange((1 << bits) + 1))
-            rows = []
-            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if a < b:
-                    own, index = np.unique(keys[a:b], return_inverse=True)
-                    rows.append((part, names[a:b].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), own.tobytes()))
-            yield pd.DataFrame(rows, columns=["part", "names", "documents", "keys"])
+            for key, text in zip(batch["key"], batch["text"]):
+                data = _bytes(text)
+                found.append(np.unique(named_stretches(data)[0]))
+                keys.append(key)
+                size += len(data)
+                if size >= GATHERED_BYTES:
+                    yield dealt(found, keys)
+                    found, keys, size = [], [], 0
+        if found:
+            yield dealt(found, keys)
+
+    def dealt(found: list, keys: list) -> pd.DataFrame:
+        names, keys = np.concatenate(found), np.repeat(np.array(keys, np.int64), [len(f) for f in found])
+        order = np.argsort(names)
+        names, keys = names[order], keys[order]
+        cuts = np.searchsorted(_parts(names, bits), np.arange((1 << bits) + 1))
+        rows = []
+        for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                own, index = np.unique(keys[a:b], return_inverse=True)
+                rows.append((part, names[a:b].tobytes(), index.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes(), own.tobytes()))
+        return pd.DataFrame(rows, columns=["part", "names", "documents", "keys"])
 
     return name
 
