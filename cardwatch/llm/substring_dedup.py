@@ -69,7 +69,8 @@ def named_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
         return none.view(np.uint64), none, none
     names = np.concatenate([_slice_names(data[at : min(at + _SLICE, n) + LENGTH - 1]) for at in range(0, n, _SLICE)])
     starts = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
-    return names[starts], starts, np.append(starts[1:], n)
+    # Smallest hashes crowd near zero; mixed again they spread evenly over the shards.
+    return mixed(names[starts]), starts, np.append(starts[1:], n)
 
 
 def _bytes(text: str | None) -> np.ndarray:
