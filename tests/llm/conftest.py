@@ -7,7 +7,7 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 
 @pytest.fixture()
 def documents(spark):
-    """Rows of (doc_id, text), a third of a pair being the source, with an extra column whose name operators use too."""
+    """Documents from (doc_id, text) or (doc_id, text, source)."""
 
     def make(*rows):
         full = [(r[0], r[1], "en", r[2] if len(r) > 2 else "a", 0) for r in rows]
