@@ -10,9 +10,22 @@ from pyspark.sql import DataFrame
 
 from cardwatch.session import scratch_path
 
+#: Has Spark remove a query's shuffle files as soon as it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` below the shared checkpoint folder and read it back."""
-    path = scratch_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write ``frame`` below the shared checkpoint folder and read it back.
+
+    The written table replaces the shuffles that led to it, so their files go at
+    once instead of filling the executors' disks until the session ends.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, purpose)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
