@@ -30,13 +30,13 @@ from cardwatch.llm.suffix_order import suffix_order
 LENGTH, GRAM = 50, 20
 
 #: Text that a shard holds on average.
-SHARD_BYTES = 1_000_000
+SHARD_BYTES = 2_000_000
 
 #: Text that a task handles before it deals out what it found.
 GATHERED_BYTES = 4_000_000
 
 _BASE = 0xD1342543DE82EF95
-_SLICE = 1 << 20
+_SLICE = 1 << 15
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _LAST = np.iinfo(np.int64).max
 
@@ -61,16 +61,33 @@ def _slice_names(data: np.ndarray) -> np.ndarray:
     return least
 
 
-def named_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with one name: names, first start and end of the starts."""
-    n = len(data) - LENGTH + 1
-    if n <= 0:
-        none = np.empty(0, np.int64)
-        return none.view(np.uint64), none, none
-    names = np.concatenate([_slice_names(data[at : min(at + _SLICE, n) + LENGTH - 1]) for at in range(0, n, _SLICE)])
-    starts = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+def named_stretches(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with one name in documents that are read as one text.
+
+    Returns the joined text; and per run its name, the number of its document,
+    and the first and the end of its strings' starts in the joined text.
+    """
+    lengths = np.array([len(t) for t in texts])
+    offsets = np.cumsum(lengths) - lengths
+    limits = offsets + np.maximum(lengths - LENGTH + 1, 0)
+    data = np.concatenate(texts)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[offsets] = True
+    n, last = len(data) - LENGTH + 1, np.uint64(0)
+    names, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for at in range(0, n, _SLICE):
+        own = _slice_names(data[at : min(at + _SLICE, n) + LENGTH - 1])
+        new = np.flatnonzero((own != np.append(last, own[:-1])) | begins[at : at + len(own)])
+        names.append(own[new])
+        starts.append(new + at)
+        last = own[-1]
+    names, starts = np.concatenate(names), np.concatenate(starts)
+    document = np.searchsorted(offsets, starts, side="right") - 1
+    # Strings that reach into the next document are none.
+    ends = np.minimum(np.append(starts[1:], max(n, 0))[: len(starts)], limits[document])
+    whole = starts < ends
     # Smallest hashes crowd near zero; mixed again they spread evenly over the shards.
-    return mixed(names[starts]), starts, np.append(starts[1:], n)
+    return data, mixed(names[whole]), document[whole], starts[whole], ends[whole]
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -81,27 +98,33 @@ def _parts(names: np.ndarray, bits: int) -> np.ndarray:
     return (names >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _gathered(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[tuple[list[np.ndarray], list]]:
+    """Texts in groups of about :data:`GATHERED_BYTES`, with the given columns of their rows."""
+    texts, rows, size = [], [], 0
+    for batch in batches:
+        for text, *row in zip(batch["text"], *(batch[c] for c in columns)):
+            texts.append(_bytes(text))
+            rows.append(row)
+            size += len(texts[-1])
+            if size >= GATHERED_BYTES:
+                yield texts, list(zip(*rows))
+                texts, rows, size = [], [], 0
+    if texts:
+        yield texts, list(zip(*rows))
+
+
 def _named(bits: int):
-    """The names of all documents of a batch, one row per partition."""
+    """The names of all documents of a group, one row per partition."""
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, keys, size = [], [], 0
-        for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                data = _bytes(text)
-                found.append(np.unique(named_stretches(data)[0]))
-                keys.append(key)
-                size += len(data)
-                if size >= GATHERED_BYTES:
-                    yield dealt(found, keys)
-                    found, keys, size = [], [], 0
-        if found:
-            yield dealt(found, keys)
-
-    def dealt(found: list, keys: list) -> pd.DataFrame:
-        names, keys = np.concatenate(found), np.repeat(np.array(keys, np.int64), [len(f) for f in found])
-        order = np.argsort(names)
-        names, keys = names[order], keys[order]
+        for texts, (keys,) in _gathered(batches, ["key"]):
+            _, names, document, _, _ = named_stretches(texts)
+            order = np.argsort(names, kind="stable")
+            names, document = names[order], document[order]
+            once = np.append(True, (names[1:] != names[:-1]) | (document[1:] != document[:-1]))[: len(names)]
+            yield dealt(names[once], np.array(keys, np.int64)[document[once]])
+
+    def dealt(names: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
         cuts = np.searchsorted(_parts(names, bits), np.arange((1 << bits) + 1))
         rows = []
         for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -136,32 +159,23 @@ def _stretches(bits: int):
     """The text behind shared names, gathered per shard."""
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gathered, size = [], 0
-        for batch in batches:
-            for key, rank, text, wanted in zip(batch["key"], batch["rank"], batch["text"], batch["names"]):
-                data = _bytes(text)
-                names, starts, ends = named_stretches(data)
-                own = np.isin(names, np.frombuffer(b"".join(wanted), np.uint64))
-                names, starts, lengths = names[own], starts[own], ends[own] - starts[own] + LENGTH - 1
-                gathered.append((_parts(names, bits), np.full(len(names), key), np.full(len(names), rank), starts, lengths, _taken(data, starts, lengths)))
-                size += len(gathered[-1][-1])
-                if size >= GATHERED_BYTES:
-                    yield dealt(gathered)
-                    gathered, size = [], 0
-        if gathered:
-            yield dealt(gathered)
-
-    def dealt(gathered: list) -> pd.DataFrame:
-        part, *columns, text = (np.concatenate(c) for c in zip(*gathered))
-        lengths = columns[-1]
-        begins = np.cumsum(lengths) - lengths
+        for texts, (keys, ranks, wanted) in _gathered(batches, ["key", "rank", "names"]):
+            data, names, document, starts, ends = named_stretches(texts)
+            # A name shared by one document is shared by all that have it.
+            shared = np.isin(names, np.frombuffer(b"".join(n for own in wanted for n in own), np.uint64))
+            names, document, starts, lengths = names[shared], document[shared], starts[shared], (ends - starts)[shared] + LENGTH - 1
+            offsets = np.cumsum([0, *map(len, texts)])[document]
+            yield dealt(data, names, starts, lengths, [np.array(keys, np.int64)[document], np.array(ranks, np.int64)[document], starts - offsets, lengths])
+
+    def dealt(data: np.ndarray, names: np.ndarray, starts: np.ndarray, lengths: np.ndarray, columns: list[np.ndarray]) -> pd.DataFrame:
+        part = _parts(names, bits)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
         rows = []
         for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
                 own = order[a:b]
-                rows.append((p, *(c[own].astype(np.int64).tobytes() for c in columns), _taken(text, begins[own], lengths[own]).tobytes()))
+                rows.append((p, *(c[own].tobytes() for c in columns), _taken(data, starts[own], lengths[own]).tobytes()))
         return pd.DataFrame(rows, columns=["part", "keys", "ranks", "starts", "lengths", "text"])
 
     return gather

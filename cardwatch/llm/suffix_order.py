@@ -98,17 +98,28 @@ def _sorted_seeds(text: np.ndarray, seeds: np.ndarray, depth: int) -> Batch:
     return seeds, shared
 
 
+def _range_minima(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Smallest of ``values`` from each begin up to its end; no range is empty."""
+    levels = np.frexp(ends - begins)[1] - 1
+    table = np.empty((int(levels.max(initial=0)) + 1, len(values)), values.dtype)
+    table[0] = values
+    for level in range(1, len(table)):
+        half, n = 1 << (level - 1), len(values) - (1 << level) + 1
+        np.minimum(table[level - 1, :n], table[level - 1, half : half + n], out=table[level, :n])
+    return np.minimum(table[levels, begins], table[levels, ends - (1 << levels)])
+
+
 def _sweep(text, rises, runs, characters: Iterable[int], wanted: bool, queue: SuffixQueue, seeds, depth: int) -> None:
     """Send the left neighbours of all suffixes, taken in order, into ``queue``."""
     # Shortest prefix shared since the last suffix that went to each character.
-    lowest = np.full(256, -1, np.int64)
+    lowest = np.full(256, -1, np.int16)
     for character in characters:
         last = None
         for source in (queue.batches(character), seeds(character)):
             first_of_source = True
             for all_suffixes, all_shared in source:
                 for at in range(0, len(all_suffixes), STEP):
-                    suffixes, shared = all_suffixes[at : at + STEP], all_shared[at : at + STEP].copy()
+                    suffixes, shared = all_suffixes[at : at + STEP], all_shared[at : at + STEP].astype(np.int16)
                     if last is None:
                         shared[0] = 0
                     elif first_of_source:
@@ -117,21 +128,25 @@ def _sweep(text, rises, runs, characters: Iterable[int], wanted: bool, queue: Su
                     left = suffixes - 1
                     goes = np.flatnonzero((left >= 0) & (rises[left] == wanted))
                     target = text[left[goes]]
-                    lows = shared.min()
-                    present = np.flatnonzero(np.bincount(target, minlength=256))
-                    absent = np.ones(256, bool)
-                    absent[present] = False
-                    lowest[absent] = np.minimum(lowest[absent], lows)
-                    for c in present:
-                        chosen = goes[target == c]
-                        ends = chosen + 1
-                        # Minimum over the suffixes passed since the one chosen before.
-                        least = np.minimum.reduceat(shared, np.append(0, ends[:-1]))
-                        least[-1] = shared[ends[-2] if len(ends) > 1 else 0 : ends[-1]].min()
-                        least[0] = min(least[0], lowest[c])
-                        queue.add(int(c), (left[chosen], np.minimum(least + 1, depth)))
-                        rest = shared[ends[-1] :]
-                        lowest[c] = rest.min() if len(rest) else depth
+                    order = np.argsort(target, kind="stable")
+                    goes, target = goes[order], target[order]
+                    cuts = np.flatnonzero(np.diff(target, prepend=-1, append=256).astype(bool)) if len(goes) else np.zeros(1, int)
+                    present, firsts, ends = target[cuts[:-1]], cuts[:-1], goes + 1
+                    # Minimum over the suffixes passed since the one that went to the same character before.
+                    begins = np.append(0, ends)[:-1]
+                    begins[firsts] = 0
+                    since = lowest[present]
+                    rest = ends[cuts[1:] - 1]
+                    more = rest < len(shared)
+                    lowest = np.minimum(lowest, shared.min())
+                    lowest[present] = depth
+                    least = _range_minima(shared, np.append(begins, rest[more]), np.append(ends, np.full(more.sum(), len(shared))))
+                    lowest[present[more]] = least[len(goes) :]
+                    least = least[: len(goes)]
+                    least[firsts] = np.minimum(least[firsts], since)
+                    neighbours, least = left[goes], np.minimum(least + 1, depth)
+                    for c, a, b in zip(present.tolist(), cuts.tolist(), cuts[1:].tolist()):
+                        queue.add(c, (neighbours[a:b], least[a:b]))
 
 
 def suffix_order(text: np.ndarray, depth: int, in_memory: int = IN_MEMORY) -> Iterator[Batch]:
