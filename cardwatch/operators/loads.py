@@ -19,10 +19,10 @@ from cardwatch.functions.parsing import decimal_amount, exact_timestamp, listing
 def _only_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Rows whose ``file_name`` is one of ``files``.
 
-    The file list is a directory listing (a few names per day, each name once),
-    so it is broadcast and the feed rows are not shuffled.
+    The file list is a directory listing, each name once; while it is small,
+    Spark broadcasts it by itself and the feed rows are not shuffled.
     """
-    return rows.join(F.broadcast(files.select("file_name")), "file_name", "left_semi")
+    return rows.join(files.select("file_name"), "file_name", "left_semi")
 
 
 def _typed_columns(rows: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def first_delivery_wins(rows: DataFrame, key: str, files: DataFrame, stored: Dat
     could form one very large group, so they are spread over ``null_spread``
     partitions by a hash of the row; every one of them is kept anyway.
     """
-    order = F.broadcast(files.select("file_name", F.col("file_date_computed").alias("_file_day")))
+    order = files.select("file_name", F.col("file_date_computed").alias("_file_day"))
     ranked = rows.join(order, "file_name", "inner")
     if stored is not None:
         known = stored.select(key).filter(F.col(key).isNotNull())
@@ -138,7 +138,7 @@ def late_transactions(stored_with_file: DataFrame, files: DataFrame) -> DataFram
     date.  Such rows are kept in the fact table; they are judged by whichever
     report window covers their time.
     """
-    day = F.broadcast(files.select("file_name", F.col("file_date_computed").alias("_file_day")))
+    day = files.select("file_name", F.col("file_date_computed").alias("_file_day"))
     return (
         stored_with_file.filter(F.col("trans_id").isNotNull() & F.col("trans_date").isNotNull())
         .join(day, "file_name", "inner")
@@ -156,7 +156,7 @@ def redelivered_transactions(typed: DataFrame, files: DataFrame) -> DataFrame:
     NULL comparing equal to NULL.  Repeats within one file do not count as a
     re-delivery.
     """
-    day = F.broadcast(files.select("file_name", F.col("file_date_computed").alias("_file_day")))
+    day = files.select("file_name", F.col("file_date_computed").alias("_file_day"))
     attrs = F.struct(*[F.col(c) for c in schemas.FACT_COLUMNS if c != "trans_id"])
     return (
         typed.filter(F.col("trans_id").isNotNull())

@@ -30,7 +30,7 @@ def fraud_counts_by_day_type(ledger: DataFrame, fraud_types: DataFrame) -> DataF
         .groupBy(F.to_date("trans_date").alias("trans_day"), "fraud_type_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
     )
-    labels = F.broadcast(fraud_types.select("fraud_type_id", "fraud_type"))
+    labels = fraud_types.select("fraud_type_id", "fraud_type")
     return counts.join(labels, "fraud_type_id", "inner").select("trans_day", "fraud_type_id", "fraud_type", "hits")
 
 

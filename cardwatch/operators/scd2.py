@@ -233,7 +233,7 @@ def _advance_terminals(day_list: list[int], null_safe: bool):
 
 def snapshots_from_feed(feed_terminals: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct snapshot rows of the given terminal deliveries, each with its ``snapshot_date``."""
-    day = F.broadcast(files.select("file_name", F.col("file_date_computed").alias("snapshot_date")))
+    day = files.select("file_name", F.col("file_date_computed").alias("snapshot_date"))
     return feed_terminals.join(day, "file_name", "inner").select(*KEY_AND_ATTRS, "snapshot_date").distinct()
 
 

@@ -107,7 +107,7 @@ def plan_ingest(listing: DataFrame, log: DataFrame, feed_transactions: DataFrame
 
     outcomes = (
         registered.filter(F.col("error").isNull())
-        .join(F.broadcast(bad.withColumn("_bad", F.lit(True))), "file_name", "left")
+        .join(bad.withColumn("_bad", F.lit(True)), "file_name", "left")
         .select("id", F.when(F.col("_bad"), F.lit(schemas.ERR_UNREADABLE)).alias("error"))
     )
     new_log = file_log.apply_outcomes(registered, outcomes, run_ts)
