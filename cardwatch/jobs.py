@@ -375,11 +375,15 @@ def amount_guessing_chain4_hits(spark: SparkSession, folder: str) -> DataFrame:
     return rules.amount_guessing(facts, i.bank_cards, *REVIEW_WINDOW, chain_length=4)
 
 
-def _window_ledger(spark: SparkSession, folder: str) -> tuple[RunInputs, ingest.IngestPlan, DataFrame]:
-    i, plan, facts = _rule_inputs(spark, folder)
+def _window_ledger(spark: SparkSession, folder: str) -> tuple[RunInputs, DataFrame, DataFrame]:
+    """Inputs, the facts stored once for all that read them, and the review window's ledger rows."""
+    i, plan, new = _rule_inputs(spark, folder)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.append("dwh_fact_transactions", new)
+    facts = wh.read("dwh_fact_transactions")
     hits = ledger.all_hits(facts, i.bank_cards, i.bank_accounts, i.bank_clients, plan.new_blacklist,
                            plan.history, *REVIEW_WINDOW)
-    return i, plan, ledger.new_ledger_rows(hits, None, RUN_CLOCK.date())
+    return i, facts, ledger.new_ledger_rows(hits, None, RUN_CLOCK.date())
 
 
 def ledger_after_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,8 +397,8 @@ def ledger_after_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud report for the review window over that window's ledger."""
-    i, plan, rows = _window_ledger(spark, folder)
-    return report.build_report(rows, plan.new_facts_only, i.bank_cards, i.bank_accounts, i.bank_clients,
+    i, facts, rows = _window_ledger(spark, folder)
+    return report.build_report(rows, facts, i.bank_cards, i.bank_accounts, i.bank_clients,
                                i.fraud_types, *REVIEW_WINDOW, RUN_CLOCK)
 
 
@@ -406,8 +410,8 @@ def hits_per_day_and_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_flagged_clients(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty clients with the most flagged transactions."""
-    i, plan, rows = _window_ledger(spark, folder)
-    return monitoring.top_flagged_clients(rows, plan.new_facts_only, i.bank_cards, i.bank_accounts, i.bank_clients)
+    i, facts, rows = _window_ledger(spark, folder)
+    return monitoring.top_flagged_clients(rows, facts, i.bank_cards, i.bank_accounts, i.bank_clients)
 
 
 def last_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,11 +44,15 @@ def in_window(start: dt.datetime | None, end: dt.datetime | None, lookback: dt.t
 
 def one_per_transaction(hits: DataFrame, fraud_type_id: int) -> DataFrame:
     """One hit per non-NULL ``trans_id`` (the earliest time if a repeated id differs)."""
+    return _earliest(hits.withColumn("fraud_type_id", F.lit(fraud_type_id).cast("int")))
+
+
+def _earliest(hits: DataFrame) -> DataFrame:
     return (
         hits.filter(F.col("trans_id").isNotNull())
-        .groupBy("trans_id")
+        .groupBy("trans_id", "fraud_type_id")
         .agg(F.min("trans_date").alias("trans_date"))
-        .select("trans_id", "trans_date", F.lit(fraud_type_id).cast("int").alias("fraud_type_id"))
+        .select("trans_id", "trans_date", "fraud_type_id")
     )
 
 
@@ -57,15 +61,52 @@ def with_accounts(facts: DataFrame, cards: DataFrame) -> DataFrame:
     return facts.join(cards.select("card_num", "account"), "card_num", "inner")
 
 
-def with_contracts(carded: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Card-joined facts with the account's ``valid_to`` and ``client``."""
-    return carded.join(accounts.select("account", "valid_to", "client"), "account", "inner")
+def _flagged(owned: DataFrame, since: Column, fraud_type_id: int) -> DataFrame:
+    return owned.select("card_num", since.alias("flagged_from"), F.lit(fraud_type_id).cast("int").alias("fraud_type_id"))
+
+
+def _contracts(cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Cards with their account's ``valid_to`` and ``client``."""
+    return cards.select("card_num", "account").join(accounts.select("account", "valid_to", "client"), "account", "inner")
 
 
-def with_clients(contracted: DataFrame, clients: DataFrame) -> DataFrame:
-    """Account-joined facts with the client's passport and its expiry."""
+def _passports(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Cards with their client's passport and its expiry."""
     c = clients.select(F.col("client_id").alias("client"), "passport_num", "passport_valid_to")
-    return contracted.join(c, "client", "inner")
+    return _contracts(cards, accounts).join(c, "client", "inner")
+
+
+def cards_with_expired_passport(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
+                                fraud_type_id: int = schemas.PASSPORT_FRAUD) -> DataFrame:
+    """Cards and the midnight after their client's passport was last valid; a NULL expiry never expires."""
+    return _flagged(_passports(cards, accounts, clients), day_after_midnight(F.col("passport_valid_to")), fraud_type_id)
+
+
+def cards_with_blocked_passport(cards: DataFrame, accounts: DataFrame, clients: DataFrame, blacklist: DataFrame,
+                                respect_entry_dt: bool = False, fraud_type_id: int = schemas.PASSPORT_FRAUD) -> DataFrame:
+    """Cards of clients whose passport is on the blacklist, flagged always or from the listing day on."""
+    entry = midnight(F.min("entry_dt")) if respect_entry_dt else F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    listed = blacklist.groupBy("passport_num").agg(entry.alias("listed_from"))
+    return _flagged(_passports(cards, accounts, clients).join(listed, "passport_num", "inner"), F.col("listed_from"), fraud_type_id)
+
+
+def cards_with_expired_contract(cards: DataFrame, accounts: DataFrame,
+                                fraud_type_id: int = schemas.CONTRACT_FRAUD) -> DataFrame:
+    """Cards and the midnight after their account's contract was last valid; a NULL ``valid_to`` never expires."""
+    return _flagged(_contracts(cards, accounts), day_after_midnight(F.col("valid_to")), fraud_type_id)
+
+
+def hits_of_flagged_cards(facts: DataFrame, flagged: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Transactions made with a flagged card at or after its ``flagged_from``.
+
+    Few cards are flagged before the window ends, so the facts meet one small
+    table, once for all rules whose flagged cards are passed together.
+    """
+    if end is not None:
+        flagged = flagged.filter(F.col("flagged_from") < _ts(end))
+    since = flagged.filter(F.col("flagged_from").isNotNull()).groupBy("card_num", "fraud_type_id").agg(F.min("flagged_from").alias("flagged_from"))
+    rows = facts.filter(in_window(start, end)).select("trans_id", "trans_date", "card_num").join(since, "card_num", "inner")
+    return _earliest(rows.filter(F.col("trans_date") >= F.col("flagged_from")))
 
 
 def passport_expired(facts: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
@@ -76,9 +117,7 @@ def passport_expired(facts: DataFrame, cards: DataFrame, accounts: DataFrame, cl
     The stated day is still valid; a NULL expiry never expires.  Operation
     type and result do not matter.
     """
-    rows = with_clients(with_contracts(with_accounts(facts.filter(in_window(start, end)), cards), accounts), clients)
-    return one_per_transaction(rows.filter(F.col("trans_date") >= day_after_midnight(F.col("passport_valid_to"))),
-                               fraud_type_id)
+    return hits_of_flagged_cards(facts, cards_with_expired_passport(cards, accounts, clients, fraud_type_id), start, end)
 
 
 def passport_blocked(facts: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
@@ -90,14 +129,8 @@ def passport_blocked(facts: DataFrame, cards: DataFrame, accounts: DataFrame, cl
     the listing are flagged too; ``respect_entry_dt`` flags only those made on
     or after the listing day.
     """
-    rows = with_clients(with_contracts(with_accounts(facts.filter(in_window(start, end)), cards), accounts), clients)
-    listed = blacklist.select(F.col("passport_num").alias("_passport"), F.col("entry_dt").alias("_entry"))
-    cond = F.col("passport_num") == F.col("_passport")
-    if respect_entry_dt:
-        cond = cond & (F.col("trans_date") >= midnight(F.col("_entry")))
-    else:
-        listed = listed.select("_passport")
-    return one_per_transaction(rows.join(listed, cond, "left_semi"), fraud_type_id)
+    flagged = cards_with_blocked_passport(cards, accounts, clients, blacklist, respect_entry_dt, fraud_type_id)
+    return hits_of_flagged_cards(facts, flagged, start, end)
 
 
 def contract_expired(facts: DataFrame, cards: DataFrame, accounts: DataFrame,
@@ -107,9 +140,7 @@ def contract_expired(facts: DataFrame, cards: DataFrame, accounts: DataFrame,
 
     Needs no client row; a NULL ``valid_to`` never expires.
     """
-    rows = with_contracts(with_accounts(facts.filter(in_window(start, end)), cards), accounts)
-    return one_per_transaction(rows.filter(F.col("trans_date") >= day_after_midnight(F.col("valid_to"))),
-                               fraud_type_id)
+    return hits_of_flagged_cards(facts, cards_with_expired_contract(cards, accounts, fraud_type_id), start, end)
 
 
 def _bucketed(rows: DataFrame, lookback: dt.timedelta, bucket: dt.timedelta) -> DataFrame:

@@ -78,7 +78,7 @@ class Warehouse:
         base, _ = schemas.WAREHOUSE_TABLES[table]
         return [f.name for f in base.fields] + (schemas.LINEAGE_COLUMNS.get(table, []) if lineage else [])
 
-    # -- S6: tables -----------------------------------------------------
+    # -- tables -----------------------------------------------------
 
     def create_tables(self, replace: bool = False) -> list[str]:
         """Create every missing table empty; ``replace`` starts each one afresh as a new version."""
@@ -193,7 +193,7 @@ class Warehouse:
             if fs.exists(folder):
                 self.spark.createDataFrame([], base).write.mode("overwrite").parquet(f"{path}/{part}={name}")
 
-    # -- S7: seeding ----------------------------------------------------
+    # -- seeding ----------------------------------------------------
 
     def seed_if_empty(self, sources: dict[str, DataFrame]) -> dict[str, bool]:
         """Append each source to its table only when the table has no rows."""

@@ -7,6 +7,7 @@ lost with its executor, so the folder is always read from the session.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,9 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     It is taken from ``SparkContext.getCheckpointDir()`` or the
-    ``spark.checkpoint.dir`` setting.  When neither is set (a fresh local
-    session) a folder below the session's warehouse directory is named and
-    registered, so that the same location is used for the rest of the session.
+    ``spark.checkpoint.dir`` setting.  When neither is set, a local session
+    names and registers a folder below its warehouse directory, used for the
+    rest of the session; a session on a cluster must name a shared folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_cardwatch_checkpoints"
     sc.setCheckpointDir(configured)

@@ -25,5 +25,7 @@ def test_rules_over_the_warehouse_prune_and_partition(spark, scratch):
     fact_scans = [line for line in plan.splitlines() if "dwh_fact_transactions" in line and "Scan" in line]
     assert fact_scans and all("PartitionFilters: [" in s and "trans_day" in s.split("PartitionFilters")[1]
                               for s in fact_scans)
+    # One read for the card rules together and one for each of the two sequence rules.
+    assert len({line.strip() for line in fact_scans}) <= 3 and len(fact_scans) <= 3
     for spec in re.findall(r"windowspecdefinition\(([^)]*)", plan):
         assert "account" in spec or "trans_id" in spec

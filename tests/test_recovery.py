@@ -44,6 +44,25 @@ def test_fresh_report_rows_of_other_days_leave_those_days_alone(spark, scratch):
         wh.replace_days("rep_fraud", fresh, [dt.date(2024, 5, 10)])
 
 
+def test_refreshing_a_window_twice_changes_nothing(spark, small, scratch):
+    wh = Warehouse(spark, scratch)
+    reporting.run_ingest(wh, RunInputs(spark, small), CLOCK, seed=True)
+    seen = []
+    for _ in range(2):
+        reporting.refresh_report(wh, CLOCK, window=(dt.datetime(2024, 5, 3), dt.datetime(2024, 5, 6)))
+        seen.append((rows(wh.read("dwh_dim_fraud")), rows(wh.read("rep_fraud"))))
+    assert seen[0] == seen[1] and all(seen[0])
+
+
+def test_refresh_without_facts_leaves_the_report_alone(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.create_tables()
+    wh.append("rep_fraud", spark.createDataFrame([(ts("2024-05-10 10:00:00"), "P", "X", "1", "t", CLOCK)], schemas.FRAUD_REPORT))
+    before = rows(wh.read("rep_fraud"))
+    assert reporting.refresh_report(wh, CLOCK) is None
+    assert rows(wh.read("rep_fraud")) == before and wh.is_empty("dwh_dim_fraud")
+
+
 def transactions(spark, *records):
     return spark.createDataFrame([(i, d, "1", "C", "PAYMENT", "SUCCESS", "T", f) for i, d, f in records], ", ".join(f"{c} string" for c in COLS))
 
