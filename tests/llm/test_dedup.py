@@ -9,7 +9,7 @@ import pytest
 
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.exact_dedup import exact_duplicates, without_exact_copies
-from cardwatch.llm.line_dedup import repeated_units
+from cardwatch.llm.line_dedup import repeated_units, without_units
 from cardwatch.llm.near_dedup import near_duplicates, without_near_copies
 from cardwatch.llm.substring_dedup import LENGTH, repeated_passages
 from cardwatch.llm.suffix_order import suffix_order
@@ -115,6 +115,27 @@ def test_repeated_lines(documents):
     assert got == [(2, 6, len(LINE), 1, 9)]
 
 
+@pytest.mark.parametrize("passage", [
+    "Call us. We help. Any day! Any time? Just ask. It is free.",
+    "Home\nNews\nSports\nWeather\nContact",
+    "版权所有，未经许可不得转载。请联系我们。",
+    "สงวนลิขสิทธิ์ห้ามคัดลอกโดยไม่ได้รับอนุญาต",
+])
+def test_repeated_passages_of_short_sentences(documents, passage):
+    rows = {1: f"Only the first has this.\n{passage}\nAnd this.", 2: f"The second differs here.\n{passage}\nHere too."}
+    spans = {1: [], 2: []}
+    for r in repeated_units(documents(*rows.items())).collect():
+        spans[r.doc_id].append((r.start, r.length))
+    assert without_units(rows[1], spans[1]) == rows[1]
+    assert without_units(rows[2], spans[2]).split() == "The second differs here. Here too.".split()
+
+
+def test_a_passage_that_repeats_itself_stays_once(documents):
+    text = "Ho ho. " * 12
+    spans = [(r.start, r.length) for r in repeated_units(documents((1, text))).collect()]
+    assert without_units(text, spans).split() == ("Ho ho. " * 4).split()
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, repeated_passages, repeated_units])
 def test_empty_table(documents, operator):
     assert operator(documents((1, "a")).limit(0)).count() == 0
