@@ -52,7 +52,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's score under a bigram model of all documents."""
+    """Every document's score under a trigram model of all documents."""
     return lm_scoring.backoff_scores(read_table(spark, folder, "documents"))
 
 

@@ -12,6 +12,7 @@ about the text, so the score backs off to the shorter n-gram.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -85,21 +86,21 @@ def _grams(words: np.ndarray, vocabulary: np.ndarray, lengths: np.ndarray, order
         yield n, hashes, places
 
 
-def _requests(order: int, bits: int):
-    """Send each table partition the n-grams of a chunk that it counts."""
+def _requests(length: int, bits: int):
+    """Send each table partition the n-grams of ``length`` words in a chunk that it counts."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 words, vocabulary = _unpacked(row.words), np.frombuffer(row.vocabulary, np.uint64)
-                for n, hashes, places in _grams(words, vocabulary, row.lengths, order):
-                    counts = np.bincount(places[places >= 0], minlength=len(hashes))
-                    part = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-                    cuts = np.searchsorted(part, np.arange((1 << bits) + 1))
-                    steps = np.diff(hashes, prepend=np.uint64(0))
-                    steps[cuts[:-1][cuts[:-1] < len(hashes)]] = hashes[cuts[:-1][cuts[:-1] < len(hashes)]]
-                    rows = [(p, row.chunk, n, _packed(steps[a:b]), _packed(counts[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                    yield pd.DataFrame(rows, columns=["part", "chunk", "n", "grams", "counts"])
+                *_, (n, hashes, places) = _grams(words, vocabulary, row.lengths, length)
+                counts = np.bincount(places[places >= 0], minlength=len(hashes))
+                part = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+                cuts = np.searchsorted(part, np.arange((1 << bits) + 1))
+                steps = np.diff(hashes, prepend=np.uint64(0))
+                steps[cuts[:-1][cuts[:-1] < len(hashes)]] = hashes[cuts[:-1][cuts[:-1] < len(hashes)]]
+                rows = [(p, row.chunk, n, _packed(steps[a:b]), _packed(counts[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                yield pd.DataFrame(rows, columns=["part", "chunk", "n", "grams", "counts"])
 
     return ask
 
@@ -142,7 +143,7 @@ def _scored(order: int, corpus_words: int):
     return score
 
 
-def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = 3) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, any other columns) with n-grams up to ``order``.
 
     Words are separated by white space; case of A to Z is ignored.  Returns
@@ -157,9 +158,14 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
         "word-chunks",
     )
     corpus_words = chunks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0] or 0
-    bits = max(1, (corpus_words * order // TABLE_GRAMS).bit_length())
-    asked = chunks.mapInPandas(_requests(order, bits), "part bigint, chunk bigint, n int, grams binary, counts binary")
-    answers = asked.groupBy("part").applyInPandas(_counted, "chunk bigint, n int, part bigint, totals binary")
+    bits = max(1, (corpus_words // TABLE_GRAMS).bit_length())
+
+    def counted(length: int) -> DataFrame:
+        asked = chunks.mapInPandas(_requests(length, bits), "part bigint, chunk bigint, n int, grams binary, counts binary")
+        return staged(asked.groupBy("part").applyInPandas(_counted, "chunk bigint, n int, part bigint, totals binary"), "gram-counts")
+
+    # One length after the other: what chunks send for it is gone from the disks before the next.
+    answers = reduce(DataFrame.unionByName, [counted(n) for n in range(1, order + 1)])
     scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         _scored(order, corpus_words), "doc_id bigint, n_words bigint, log2_score double"
     )
