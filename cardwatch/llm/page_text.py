@@ -7,12 +7,18 @@ punctuated blocks, menus and notices have short ones.  The ratios are smoothed
 over neighbouring paths, fused into one score and cut at a threshold.  The
 elements around the winning paths are the article, and every block in them
 counts, short ones too.
+
+Menus, footers and the like are left out by their elements and roles.  Classes
+and ids are no proof: a wrapper of the whole page may be named after its
+sidebar.  So they only lower the score of what stands in such an element, and
+not if it holds an article or most of the text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -60,6 +66,11 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，！？；：、।؟]")
 #: Share of the best fused score that a path needs.
 THRESHOLD = 0.25
 
+#: Factor for the score of text in an element that is named like a menu, notice or comment.
+DOUBT = 0.1
+
+_ARTICLE = re.compile(r"(?:article|main)\b")
+
 
 @dataclass
 class Block:
@@ -69,6 +80,7 @@ class Block:
     elements: tuple[int, ...]
     text: str
     link_chars: int
+    doubtful: bool = False
 
 
 @dataclass
@@ -89,6 +101,7 @@ class _Reader:
     link_parts: list[str] = field(default_factory=list)
     in_link: bool = False
     opened: int = 0
+    named_aside: set[int] = field(default_factory=set)
 
     def text(self, raw: str) -> None:
         self.parts.append(raw)
@@ -134,9 +147,10 @@ class _Reader:
         outside = bool(
             self.stack and self.stack[-1].outside or hidden or name in _ASIDE or name == "header" and not in_article
             or named.get("role", "").lower() in _ASIDE_ROLES
-            or name not in ("html", "body", "article", "main", *_HEADINGS) and not (in_article and name == "header") and _ASIDE_NAMES.search(labels)
         )
         self.opened += 1
+        if name not in ("html", "body", "article", "main", *_HEADINGS) and not (in_article and name == "header") and _ASIDE_NAMES.search(labels):
+            self.named_aside.add(self.opened)
         self.stack.append(_Open(name, f"{name}.{named['class']}" if named.get("class") else name, self.opened, outside))
 
     def end(self, name: str) -> None:
@@ -147,8 +161,29 @@ class _Reader:
             self.pop_to({name})
 
 
+def _mark_doubtful(blocks: list[Block], named_aside: set[int]) -> None:
+    """Mark the blocks in elements named like asides, unless these hold an article or most of the text."""
+    sizes: Counter[int] = Counter()
+    articles = set()
+    for b in blocks:
+        for number, label in zip(b.elements, b.path):
+            sizes[number] += len(b.text) - b.link_chars
+            if _ARTICLE.match(label):
+                articles.add(number)
+    # Comments and teasers can be articles too, but small ones beside the page's own.
+    least = max((sizes[n] for n in articles), default=0) / 4
+    around = set()
+    for b in blocks:
+        inner = max((at for at, n in enumerate(b.elements) if n in articles and sizes[n] >= least), default=0)
+        around.update(b.elements[:inner])
+    half = sum(len(b.text) - b.link_chars for b in blocks) / 2
+    doubtful = {n for n in named_aside - around if sizes[n] <= half}
+    for b in blocks:
+        b.doubtful = not doubtful.isdisjoint(b.elements)
+
+
 def blocks_of(page: str) -> list[Block]:
-    """Text blocks of a page in order, without those of menus, footers, forms and notices."""
+    """Text blocks of a page in order, without those of menus, footers and forms."""
     reader, at = _Reader(), 0
     for found in _MARKUP.finditer(page):
         if found.start() > at:
@@ -160,30 +195,32 @@ def blocks_of(page: str) -> list[Block]:
             reader.end(name.lower()) if found["end"] else reader.start(name.lower(), found["attributes"])
     reader.text(page[at:])
     reader.close_block()
+    if reader.named_aside:
+        _mark_doubtful(reader.blocks, reader.named_aside)
     return reader.blocks
 
 
-def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
-    """Fused and smoothed text and punctuation ratio of each tag path."""
-    sums: dict[tuple[str, ...], list[int]] = {}
+def path_scores(blocks: list[Block]) -> dict[tuple[bool, tuple[str, ...]], float]:
+    """Fused and smoothed text and punctuation ratio of each tag path, apart for doubtful blocks."""
+    sums: dict[tuple[bool, tuple[str, ...]], list[int]] = {}
     for b in blocks:
-        own = sums.setdefault(b.path, [0, 0, 0])
+        own = sums.setdefault((b.doubtful, b.path), [0, 0, 0])
         own[0] += len(b.text) - b.link_chars
         own[1] += len(_PUNCTUATION.findall(b.text)) if b.link_chars < len(b.text) else 0
         own[2] += 1
-    around: dict[tuple[str, ...], list[int]] = {}
-    for path, own in sums.items():
-        near = around.setdefault(path[:-1], [0, 0, 0])
+    around: dict[tuple[bool, tuple[str, ...]], list[int]] = {}
+    for (doubtful, path), own in sums.items():
+        near = around.setdefault((doubtful, path[:-1]), [0, 0, 0])
         for i in range(3):
             near[i] += own[i]
     scores = {}
-    for path, (chars, marks, n) in sums.items():
-        near = around[path[:-1]]
+    for (doubtful, path), (chars, marks, n) in sums.items():
+        near = around[doubtful, path[:-1]]
         smooth_chars = (chars / n + near[0] / near[2]) / 2
         smooth_marks = (marks / n + near[1] / near[2]) / 2
-        prior = 4.0 if any(re.match(r"(?:article|main)\b", label) for label in path) else 1.0
+        prior = (4.0 if any(map(_ARTICLE.match, path)) else 1.0) * (DOUBT if doubtful else 1.0)
         # The whole text of a path counts too, or one long notice would outweigh an article of many paragraphs.
-        scores[path] = prior * smooth_chars * (1 + smooth_marks) * (near[0] + 1)
+        scores[doubtful, path] = prior * smooth_chars * (1 + smooth_marks) * (near[0] + 1)
     return scores
 
 
@@ -195,13 +232,14 @@ def main_text(page: str | None) -> str:
         return ""
     least = THRESHOLD * max(scores.values())
     winners = {path for path, score in scores.items() if score >= least}
-    roots = {b.elements[max(0, len(b.path) - 2)] if b.elements else 0 for b in blocks if b.path in winners}
+    won = lambda b: (b.doubtful, b.path) in winners
+    sure = [b for b in blocks if won(b) and not b.doubtful]
+    roots = {b.elements[max(0, len(b.path) - 2)] if b.elements else 0 for b in sure}
     # An article or main element around a winner is the article as a whole.
-    for b in blocks:
-        if b.path in winners:
-            roots.update(n for n, label in zip(b.elements, b.path) if re.match(r"(?:article|main)\b", label))
-    menu = lambda b: b.link_chars > 0.8 * len(b.text) and not any(re.match(r"(?:article|main)\b", label) for label in b.path)
-    return "\n".join(b.text for b in blocks if (b.path in winners or not roots.isdisjoint(b.elements)) and not menu(b))
+    for b in sure:
+        roots.update(n for n, label in zip(b.elements, b.path) if _ARTICLE.match(label))
+    menu = lambda b: b.link_chars > 0.8 * len(b.text) and not any(map(_ARTICLE.match, b.path))
+    return "\n".join(b.text for b in blocks if (won(b) or not b.doubtful and not roots.isdisjoint(b.elements)) and not menu(b))
 
 
 def extracted_pages(pages: DataFrame) -> DataFrame:
