@@ -45,6 +45,21 @@ def _hashed(data: np.ndarray) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * _INVERSES[starts])
 
 
+def _long_word(data: np.ndarray, at: int) -> tuple[np.ndarray, int]:
+    """Hash and end of the word that begins at ``at``, summed slice by slice."""
+    total, factor = 0, 1
+    while at < len(data):
+        part = data[at : at + _SLICE]
+        gaps = np.flatnonzero(_SPACE[part])
+        part = part[: gaps[0]] if gaps.size else part
+        total += factor * int(np.sum(_VALUES[part] * _POWERS[: len(part)], dtype=np.uint64))
+        factor = factor * pow(_BASE, len(part), 1 << 64) % (1 << 64)
+        at += len(part)
+        if gaps.size:
+            break
+    return mixed(np.array([total % (1 << 64)], np.uint64)), at
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash per word, letters A to Z in lower case."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
@@ -53,8 +68,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     out, at = [], 0
     while at < len(data):
         end = min(at + _SLICE, len(data))
-        if end < len(data) and (gaps := np.flatnonzero(_SPACE[data[at:end]])).size:
-            end = at + int(gaps[-1]) + 1  # cut between words; a longer word is hashed in parts
+        if end < len(data):
+            gaps = np.flatnonzero(_SPACE[data[at:end]])
+            if not gaps.size:
+                word, at = _long_word(data, at)
+                out.append(word)
+                continue
+            end = at + int(gaps[-1]) + 1  # cut between words
         out.append(_hashed(data[at:end]))
         at = end
     return np.concatenate(out)

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from cardwatch.llm import shingles
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.exact_dedup import exact_duplicates, without_exact_copies
 from cardwatch.llm.line_dedup import repeated_units, without_units
@@ -64,6 +65,15 @@ def test_near_copies(documents):
     assert without_near_copies(documents(*rows)).columns == documents(*rows).columns
 
 
+def test_long_words_are_hashed_whole(monkeypatch):
+    assert len(shingles.word_hashes("x" * 5_000_000)) == 1
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("abc ", [5, 5, 5, 1], k=draw.randrange(80))) for _ in range(300)]
+    whole = [shingles.word_hashes(t) for t in texts]
+    monkeypatch.setattr(shingles, "_SLICE", 8)
+    assert all(np.array_equal(shingles.word_hashes(t), w) for t, w in zip(texts, whole))
+
+
 def test_components(spark):
     draw = random.Random(5)
     links = [(draw.randrange(60), draw.randrange(60)) for _ in range(45)] + [(i, i + 1) for i in range(100, 130)]
