@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.llm import exact_dedup, line_dedup, lm_scoring, mixing, near_dedup, packing, page_text, personal_data, quality_rules, substring_dedup
+from cardwatch.llm import exact_dedup, line_dedup, lm_scoring, mixing, near_dedup, packing, page_text, personal_data, quality_rules, substring_dedup, token_alignment, tree_bpe
 from cardwatch.sources.tables import read_table
 
 
@@ -59,3 +59,16 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the bytes that go because an earlier document has them."""
     return substring_dedup.repeated_passages(read_table(spark, folder, "documents")).drop("removed")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens of a byte-level and a sentencepiece vocabulary, aligned."""
+    files = os.environ["TOKENIZER_DIR"]
+    return token_alignment.aligned_documents(
+        read_table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model")
+    )
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    return tree_bpe.encoding_digests(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _UNUSUAL = re.compile("[^\\x00-\\x1b\\x20-\\x84\\x86-ɏ‐-‧‰-⁞₠-₿]")
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The printable characters that stand for bytes in a byte-level vocabulary."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     moved = [b for b in range(256) if b not in plain]
@@ -56,7 +56,7 @@ class ByteEncoder:
         self._exact = Tokenizer.from_str(definition)
         self._exact.encode_special_tokens = True
         spec = json.loads(definition)
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         special = {t["content"] for t in spec.get("added_tokens", [])}
         ranks = {bytes(alphabet[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
