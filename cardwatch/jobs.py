@@ -26,9 +26,11 @@ from cardwatch.operators import asof, file_log, ledger, loads, monitoring, repor
 from cardwatch.plans import ingest, reporting
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import scratch_path
+from cardwatch.sources.landing import arrived
 from cardwatch.sources.tables import RunInputs
 
 RUN_CLOCK = dt.datetime(2024, 5, 15, 6, 0, 0)
+MORNINGS = [dt.datetime(2024, 5, day, 6, 30) for day in range(2, 16)]
 REVIEW_WINDOW = (dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 15))
 
 
@@ -459,3 +461,49 @@ def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted transaction delivery, the rows set aside for a bad date or a bad amount."""
     _, plan = _plan(spark, folder)
     return monitoring.quarantine_summary(plan.quarantine)
+
+
+def missing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Days for which a feed's file was never loaded, for operations to ask the sender."""
+    return file_log.delivery_gaps(_plan(spark, folder)[1].log, RUN_CLOCK)
+
+
+def master_data_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys and broken links in the card, account and client tables."""
+    i = RunInputs(spark, folder)
+    return monitoring.master_data_problems(i.bank_cards, i.bank_accounts, i.bank_clients)
+
+
+def warehouse_after_mornings(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse after the daily batch has run every morning, each time over what had arrived by then."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    before = None
+    for clock in MORNINGS:
+        inputs = RunInputs(spark, folder)
+        inputs.landing_files = arrived(inputs.landing_files, clock, before)
+        reporting.daily_run(wh, inputs, clock)
+        before = clock
+    return wh
+
+
+def accumulated_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud report that two weeks of morning runs leave."""
+    return warehouse_after_mornings(spark, folder).read("rep_fraud")
+
+
+def hits_missed_by_mornings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows that one refresh of the whole span adds to two weeks of morning runs."""
+    wh = warehouse_after_mornings(spark, folder)
+    clock = MORNINGS[-1] + dt.timedelta(days=1)
+    reporting.refresh_report(wh, clock, RunInputs(spark, folder).report_windows.filter(F.col("request_id") == 1))
+    return wh.read("dwh_dim_fraud").filter(F.col("create_dt") == F.lit(clock.date()))
+
+
+def ledger_after_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after the reporting job has run twice for one window: the second run adds nothing."""
+    inputs = RunInputs(spark, folder)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    reporting.run_ingest(wh, inputs, RUN_CLOCK, seed=True)
+    for clock in (RUN_CLOCK, RUN_CLOCK + dt.timedelta(days=1)):
+        reporting.refresh_report(wh, clock, inputs.report_windows.filter(F.col("request_id") == 1))
+    return wh.read("dwh_dim_fraud")

@@ -220,3 +220,41 @@ def unreadable_by_size(files: DataFrame) -> DataFrame:
     files themselves reports its read failures directly.
     """
     return files.filter(F.col("size_bytes") == 0).select("file_name", F.lit(schemas.ERR_UNREADABLE).alias("error"))
+
+
+def outcomes_since(log: DataFrame, since: dt.datetime) -> DataFrame:
+    """Each file registered at or after ``since``: whether a run was interrupted over it, and how its last row ended."""
+    rows = log.filter(F.col("create_dt") >= ntz(since))
+    last = F.max_by(F.struct("info_type", "file_date_computed", "processing_dt", "error"), "id").alias("last")
+    interrupted = F.bool_or(F.coalesce(F.col("error") == schemas.ERR_INTERRUPTED, F.lit(False))).alias("interrupted")
+    return rows.groupBy("file_name").agg(interrupted, last).select("file_name", "interrupted", "last.*")
+
+
+def with_stored_rows(files: DataFrame, facts: DataFrame, blacklist: DataFrame, history: DataFrame) -> DataFrame:
+    """``files`` with ``stored_rows``: what the tables hold from each, 0 for a file with an error.
+
+    Facts and blacklist rows name their delivery; a terminal snapshot counts the
+    versions that begin on its day, removal records included.
+    """
+    named = facts.select("file_name").unionByName(blacklist.select("file_name")).groupBy("file_name").agg(F.count("*").alias("_rows"))
+    versions = history.groupBy(F.to_date("effective_from").alias("file_date_computed")).agg(F.count("*").alias("_versions"))
+    stored = F.when(F.col("info_type") == "terminals", F.col("_versions")).otherwise(F.col("_rows"))
+    return files.join(named, "file_name", "left").join(versions, "file_date_computed", "left").withColumn(
+        "stored_rows", F.when(F.col("error").isNotNull(), 0).otherwise(F.coalesce(stored, F.lit(0))).cast("bigint")
+    ).drop("_rows", "_versions")
+
+
+def delivery_gaps(log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Days without a loaded file, per feed, from its first loaded day to the day before ``run_ts``.
+
+    ``attempts`` counts the log rows for that feed and day: 0 when nothing came.
+    The calendar is generated per feed, so it grows with days, not with files.
+    """
+    loaded = F.col("processing_dt").isNotNull() & F.col("error").isNull()
+    days = log.filter(F.col("file_date_computed").isNotNull()).groupBy("info_type", F.col("file_date_computed").alias("missing_date")).agg(
+        F.count("*").alias("attempts"), F.bool_or(loaded).alias("loaded"))
+    last = F.lit((run_ts - dt.timedelta(days=1)).date())
+    first = days.filter("loaded").groupBy("info_type").agg(F.min("missing_date").alias("first")).filter(F.col("first") <= last)
+    calendar = first.select("info_type", F.explode(F.sequence("first", last)).alias("missing_date"))
+    return calendar.join(days, ["info_type", "missing_date"], "left").filter(~F.coalesce("loaded", F.lit(False))).select(
+        "info_type", "missing_date", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"))

@@ -81,3 +81,28 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reason") == "bad_date", 1)).cast("bigint").alias("bad_date"),
         F.count(F.when(F.col("reason") == "bad_amount", 1)).cast("bigint").alias("bad_amount"),
     )
+
+
+def master_data_problems(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Repeated keys and broken links of the master tables: problem, id and the rows concerned.
+
+    Repeated keys multiply report rows; a card without its account, or an account
+    without its client, hides its transactions from the rules.  Every table is
+    counted by key and link first, so that joins meet each value once.
+    """
+    def repeated(rows: DataFrame, key: str, problem: str) -> DataFrame:
+        counts = rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.count("*").alias("row_count"))
+        return counts.filter("row_count > 1").select(F.lit(problem).alias("problem"), "id", "row_count")
+
+    def unlinked(rows: DataFrame, key: str, link: str, targets: DataFrame, target: str, problem: str) -> DataFrame:
+        counts = rows.groupBy(F.col(key).alias("id"), F.col(link).alias("_link")).agg(F.count("*").alias("n"))
+        broken = counts.join(targets.select(F.col(target).alias("_link")), "_link", "left_anti")
+        return broken.groupBy("id").agg(F.sum("n").alias("row_count")).select(F.lit(problem).alias("problem"), "id", "row_count")
+
+    return (
+        repeated(cards, "card_num", "repeated_card")
+        .unionByName(repeated(accounts, "account", "repeated_account"))
+        .unionByName(repeated(clients, "client_id", "repeated_client"))
+        .unionByName(unlinked(cards, "card_num", "account", accounts, "account", "card_without_account"))
+        .unionByName(unlinked(accounts, "account", "client", clients, "client_id", "account_without_client"))
+    )

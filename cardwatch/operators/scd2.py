@@ -306,6 +306,14 @@ def fold_snapshots(history: DataFrame, snapshots: DataFrame, days: list[dt.date]
     return fold_snapshots_tagged(history, snapshots, days, null_safe).drop("opened_as")
 
 
+def history_as_of(history: DataFrame, day: dt.date) -> DataFrame:
+    """The history as it stood after the snapshot of ``day``: later versions gone, those they ended open again."""
+    start = ntz(dt.datetime.combine(day, dt.time()))
+    return history.filter(F.col("effective_from") <= start).withColumn(
+        "effective_to", F.when(F.col("effective_to") >= start, _open_end()).otherwise(F.col("effective_to"))
+    )
+
+
 def change_summary(tagged: DataFrame, snapshots: DataFrame, days: list[dt.date]) -> DataFrame:
     """Per applied snapshot date: new, changed and removed terminals, and distinct ids listed."""
     spark = tagged.sparkSession

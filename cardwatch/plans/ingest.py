@@ -62,14 +62,16 @@ _LOADABLE = "file_name string, info_type string, file_date_computed date, data_f
 def plan_ingest(listing: DataFrame, log: DataFrame, feed_transactions: DataFrame, feed_blacklist: DataFrame,
                 feed_terminals: DataFrame, history: DataFrame, unreadable: DataFrame | None, run_ts: dt.datetime,
                 stored_facts: DataFrame | None = None, stored_blacklist: DataFrame | None = None,
-                dedupe_batch: bool = False, null_safe: bool = False) -> IngestPlan:
+                dedupe_batch: bool = False, null_safe: bool = False,
+                stored_files: set[str] = frozenset()) -> IngestPlan:
     """Plan a whole ingest run at the clock ``run_ts``.
 
     Steps: mark interrupted log rows; discover and register the landing files;
     validate their dates; load every accepted, readable delivery; and log each
     file's outcome (``unreadable`` for files in ``unreadable`` and for the empty
     files of the listing).  ``history`` is the stored terminal history
-    before the run.
+    before the run.  ``stored_files`` names deliveries whose rows a stopped run
+    has stored already: they are logged as loaded, and no row goes in again.
     """
     spark = listing.sparkSession
     recovered = file_log.mark_interrupted(log, run_ts)
@@ -92,12 +94,13 @@ def plan_ingest(listing: DataFrame, log: DataFrame, feed_transactions: DataFrame
     loadable = spark.createDataFrame(
         [(r.file_name, r.info_type, r.file_date_computed, r.data_format) for r in accepted], _LOADABLE)
 
-    tx_files = loadable.filter(F.col("info_type") == "transactions")
+    to_store = loadable.filter(~F.col("file_name").isin(list(stored_files)))
+    tx_files = to_store.filter(F.col("info_type") == "transactions")
     typed = loads.typed_transactions(feed_transactions, tx_files)
     quarantine = loads.quarantined_transactions(feed_transactions, tx_files)
     new_facts = loads.append_transactions(typed, tx_files, stored_facts, dedupe_batch)
 
-    bl_files = loadable.filter(F.col("info_type") == "passport_blacklist")
+    bl_files = to_store.filter(F.col("info_type") == "passport_blacklist")
     new_blacklist = loads.append_blacklist(feed_blacklist, bl_files, stored_blacklist)
 
     term_files = loadable.filter(F.col("info_type") == "terminals")

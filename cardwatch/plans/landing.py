@@ -12,7 +12,6 @@ from cardwatch import schemas
 from cardwatch.operators import file_log
 from cardwatch.plans import reporting
 from cardwatch.plans.warehouse import Warehouse
-from cardwatch.session import scratch_path
 from cardwatch.sources.landing import list_folder
 from cardwatch.sources.staging import stage_feed
 
@@ -44,10 +43,7 @@ def ingest_folder(wh: Warehouse, folder: str, run_ts: dt.datetime, **options) ->
     feeds, failures = {}, []
     for info_type, columns in schemas.FEED_COLUMNS.items():
         paths = [f"{folder.rstrip('/')}/{r.file_name}" for r in found if r.info_type == info_type]
-        rows, failed = stage_feed(spark, paths, columns)
-        path = scratch_path(spark, f"staged-{info_type}")
-        rows.write.parquet(path)
-        feeds[info_type] = spark.read.schema(rows.schema).parquet(path)
+        feeds[info_type], failed = stage_feed(spark, paths, columns)
         failures.append(failed)
     inputs = FolderInputs(
         listing, feeds["transactions"], feeds["passport_blacklist"], feeds["terminals"],

@@ -2,10 +2,9 @@
 
 Every step that stores something is restartable:
 
-* the ingest stages all of its results under a journal folder named after the
-  run clock before touching a table, then applies them table by table,
-  marking each step done.  The next run, whatever its clock, first finishes
-  what a stopped one had staged, so nothing is lost or stored twice.
+* the ingest stages all of its results before touching a table, then stores
+  them delivery by delivery; the next run makes good what a stopped one left,
+  so nothing is lost or stored twice (:mod:`cardwatch.plans.progress`).
 * the fraud refresh appends only hits not yet in the ledger, and rebuilds
   the report's touched days from a staged copy, so a rerun repairs a failed one.
 """
@@ -20,13 +19,11 @@ from pyspark.sql import functions as F
 from cardwatch import schemas
 from cardwatch.operators import file_log, ledger, report
 from cardwatch.plans.ingest import plan_ingest
+from cardwatch.plans.progress import RunProgress
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import scratch_path
 from cardwatch.sources.tables import RunInputs
 
-QUARANTINE_TABLE = "stg_quarantine"
-ARCHIVE_TARGETS = "meta_archive_targets"
-
 
 def master_sources(inputs: RunInputs) -> dict[str, DataFrame]:
     """Seed sources of the master tables, by warehouse table."""
@@ -47,41 +44,6 @@ def adopt_stored_state(wh: Warehouse, inputs: RunInputs) -> None:
         wh.publish("meta_file_processing_log", inputs.file_log)
 
 
-class _Journal:
-    """Completion marks of one run's steps, kept as small folders in the warehouse."""
-
-    def __init__(self, wh: Warehouse, run_ts: dt.datetime):
-        self.wh = wh
-        self.root = f"{wh.root}/_ingest_runs/{run_ts:%Y%m%dT%H%M%S%f}"
-
-    @classmethod
-    def unfinished(cls, wh: Warehouse) -> dt.datetime | None:
-        """Clock of a run that had staged its results but did not apply them all."""
-        fs, root = wh._fs(f"{wh.root}/_ingest_runs")
-        clocks = sorted(st.getPath().getName() for st in fs.listStatus(root)) if fs.exists(root) else []
-        for clock in clocks:
-            run_ts = dt.datetime.strptime(clock, "%Y%m%dT%H%M%S%f")
-            journal = cls(wh, run_ts)
-            if journal.done("log") and not journal.finished("disposition"):
-                return run_ts
-        return None
-
-    def path(self, step: str) -> str:
-        return f"{self.root}/{step}"
-
-    def done(self, step: str) -> bool:
-        fs, p = self.wh._fs(f"{self.path(step)}/_SUCCESS")
-        return fs.exists(p)
-
-    def mark(self, step: str) -> None:
-        fs, p = self.wh._fs(self.path(f"done_{step}"))
-        fs.create(p, True).close()
-
-    def finished(self, step: str) -> bool:
-        fs, p = self.wh._fs(self.path(f"done_{step}"))
-        return fs.exists(p)
-
-
 def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool = False,
                stop_after: str | None = None, dedupe_batch: bool = False,
                unreadable: DataFrame | None = None) -> DataFrame:
@@ -93,54 +55,31 @@ def run_ingest(wh: Warehouse, inputs: RunInputs, run_ts: dt.datetime, seed: bool
     the archive target of every file the run finished.
     ``unreadable`` lists deliveries (``file_name``) that could not be read when
     they were staged; empty files of the listing count as unreadable anyway.
-    If an earlier run stopped after staging its results, this call finishes that
-    run at its own clock and does nothing else; new deliveries wait for the next.
-    ``stop_after`` names a step after which to stop, as a crash would.
+    If an earlier run stopped, it is made good first, delivery by delivery (see
+    :mod:`cardwatch.plans.progress`); deliveries that were finished must have
+    left the landing folder by then.  ``stop_after`` names a delivery, or
+    ``history``, after which to stop, as a crash would.
     Returns the failed files of this run (the latest file errors).
     """
-    spark = wh.spark
     adopt_stored_state(wh, inputs)
     if seed:
         wh.seed_if_empty(master_sources(inputs))
-    run_ts = _Journal.unfinished(wh) or run_ts
-    journal = _Journal(wh, run_ts)
-    if not journal.done("log"):
-        plan = plan_ingest(
+    stopped = RunProgress.stopped(wh)
+    stored_files = stopped.close() if stopped and stopped.run_ts != run_ts else set()
+    run = RunProgress(wh, run_ts)
+    if not run.is_staged:
+        run.stage(plan_ingest(
             inputs.landing_files, wh.read("meta_file_processing_log"), inputs.feed_transactions,
             inputs.feed_blacklist, inputs.feed_terminals, wh.read("dwh_dim_terminals_hist"),
             unreadable, run_ts,
             stored_facts=wh.read("dwh_fact_transactions"), stored_blacklist=wh.read("dwh_fact_passport_blacklist"),
-            dedupe_batch=dedupe_batch,
-        )
-        plan.new_facts.write.mode("overwrite").parquet(journal.path("facts"))
-        plan.quarantine.write.mode("overwrite").parquet(journal.path("quarantine"))
-        plan.new_blacklist.write.mode("overwrite").parquet(journal.path("blacklist"))
-        plan.history.write.mode("overwrite").parquet(journal.path("history"))
-        plan.log.write.mode("overwrite").parquet(journal.path("log"))
-    steps = [
-        ("facts", lambda: wh.append("dwh_fact_transactions", spark.read.parquet(journal.path("facts")))),
-        ("quarantine", lambda: spark.read.parquet(journal.path("quarantine")).write.mode("overwrite")
-         .parquet(f"{wh.root}/{QUARANTINE_TABLE}/load={run_ts:%Y%m%dT%H%M%S%f}")),
-        ("blacklist", lambda: wh.append("dwh_fact_passport_blacklist", spark.read.parquet(journal.path("blacklist")))),
-        ("history", lambda: wh.publish("dwh_dim_terminals_hist", spark.read.parquet(journal.path("history")))),
-        ("log", lambda: wh.publish("meta_file_processing_log", spark.read.parquet(journal.path("log")))),
-        ("disposition", lambda: file_log.file_disposition(wh.read("meta_file_processing_log"), run_ts)
-         .write.mode("overwrite").parquet(archive_targets_path(wh, run_ts))),
-    ]
-    for step, apply in steps:
-        if not journal.finished(step):
-            apply()
-            journal.mark(step)
-        if stop_after == step:
-            return spark.createDataFrame([], "file_name string, error string")
+            dedupe_batch=dedupe_batch, stored_files=stored_files,
+        ))
+    if not run.finish(stop_after):
+        return wh.spark.createDataFrame([], "file_name string, error string")
     return file_log.latest_file_errors(wh.read("meta_file_processing_log"), run_ts)
 
 
-def archive_targets_path(wh: Warehouse, run_ts: dt.datetime) -> str:
-    """Where an ingest run records the archive target of each file it finished."""
-    return f"{wh.root}/{ARCHIVE_TARGETS}/run={run_ts:%Y%m%dT%H%M%S}"
-
-
 def choose_window(wh: Warehouse, request: DataFrame | None) -> tuple[dt.datetime, dt.datetime] | None:
     """The report window: the request's if it is used, else the last transaction day; None without facts."""
     last = report.last_transaction_day(wh.read("dwh_fact_transactions"))
@@ -166,8 +105,8 @@ def refresh_report(wh: Warehouse, run_ts: dt.datetime, request: DataFrame | None
     start, end = window
     o = options or ledger.RuleOptions()
     margin = max(o.city_gap, o.chain_within)
-    # The window's facts (with the look-back) are read by all five rules and by
-    # the report; they are kept once, spilling to disk, for this refresh only.
+    # The window's facts (with the look-back) are read by all five rules; they
+    # are kept once, spilling to disk, for this refresh only.
     facts = ledger.persisted(wh.read_days("dwh_fact_transactions", (start - margin).date(), end.date()))
     try:
         cards, accounts, clients = wh.read("stg_cards"), wh.read("stg_accounts"), wh.read("stg_clients")
@@ -176,7 +115,8 @@ def refresh_report(wh: Warehouse, run_ts: dt.datetime, request: DataFrame | None
         wh.append("dwh_dim_fraud", ledger.new_ledger_rows(hits, wh.read("dwh_dim_fraud"), run_ts.date()))
 
         stored = wh.read_days("dwh_dim_fraud", start.date(), end.date())
-        fresh = report.build_report(stored, facts, cards, accounts, clients, wh.read("meta_fraud_types"),
+        # An id may have facts on other days too, and each gives a report row.
+        fresh = report.build_report(stored, wh.read("dwh_fact_transactions"), cards, accounts, clients, wh.read("meta_fraud_types"),
                                     start, end, run_ts)
         replace_report_window(wh, fresh, start, end)
     finally:

@@ -152,6 +152,38 @@ class Warehouse:
             self.create_empty(table)
         self._writer(table, df, "append").parquet(self.current_path(table))
 
+    def write_per_delivery(self, table: str, df: DataFrame, path: str) -> None:
+        """Write rows as ``table`` stores them, below one ``delivery=`` folder per ``file_name``.
+
+        Spark evens the data files out: small ones are put together, a busy
+        delivery or day is split.
+        """
+        _, part = schemas.WAREHOUSE_TABLES[table]
+        keys = ["delivery", *([part] if part else [])]
+        rows = self._with_day(table, df).withColumn("delivery", F.col("file_name"))
+        rows = self.spark.sql(f"SELECT /*+ REBALANCE({', '.join(keys)}) */ * FROM {{rows}}", rows=rows)
+        rows.write.mode("overwrite").partitionBy(*keys).parquet(path)
+
+    def move_data_files(self, source: str, target: str, label: str) -> None:
+        """Move the data files below ``source`` to the same places below ``target``; none is fine.
+
+        Their names begin with ``label`` then, as Spark gives files in different folders the same name.
+        """
+        fs, root = self._fs(source)
+        if not fs.exists(root):
+            return
+        prefix = fs.makeQualified(root).toString()
+        files = fs.listFiles(root, True)
+        found = []
+        while files.hasNext():
+            found.append(files.next().getPath())
+        for path in found:
+            if path.getName().endswith(".parquet"):
+                folder = self._Path(target + path.getParent().toString().removeprefix(prefix))
+                fs.mkdirs(folder)
+                if not fs.rename(path, self._Path(folder, f"{label}-{path.getName()}")):
+                    raise OSError(f"{path} could not be moved to {folder}")
+
     def append_with_defaults(self, table: str, df: DataFrame) -> None:
         """Append rows that omit some columns; omitted columns take their declared defaults."""
         self.append(table, with_defaults(table, df))

@@ -12,19 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
+from cardwatch.session import scratch_path
 from cardwatch.sources.delimited import file_name_of, read_delimited
-from cardwatch.sources.workbook import read_workbooks
+from cardwatch.sources.workbook import READ, decoded_workbooks
 
 
 def stage_feed(spark: SparkSession, paths: list[str], columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Staged rows (``columns`` as text plus ``file_name``) and failures (``file_name``, ``error``)."""
+    """Staged rows (``columns`` as text plus ``file_name``) and failures (``file_name``, ``error``).
+
+    All files are read once, into a table below the checkpoint folder.  A file
+    with a header and no rows counts as read.
+    """
     text = [p for p in paths if p.rsplit(".", 1)[-1] in ("txt", "csv")]
     books = [p for p in paths if p.rsplit(".", 1)[-1] == "xlsx"]
     rows, failures = read_delimited(spark, text, columns)
-    wb = read_workbooks(spark, books, columns)
-    seen = {r["file_name"] for r in wb.select("file_name").distinct().collect()}
-    failures += [(file_name_of(p), schemas.ERR_UNREADABLE) for p in books if file_name_of(p) not in seen]
-    staged = rows.unionByName(wb.filter(F.col("error").isNull()).drop("error"))
-    bad = wb.filter(F.col("error").isNotNull()).select("file_name", "error")
-    failed = spark.createDataFrame(failures, "file_name string, error string").unionByName(bad)
-    return staged, failed
+    everything = rows.withColumn("error", F.lit(None).cast("string")).unionByName(decoded_workbooks(spark, books, columns))
+    path = scratch_path(spark, "staged-feed")
+    everything.write.parquet(path)
+    staged = spark.read.schema(everything.schema).parquet(path)
+    decoded = {r["file_name"]: r["error"] for r in staged.filter(F.col("error").isNotNull()).select("file_name", "error").collect()}
+    # Spark does not list empty files, so those give no row at all.
+    outcomes = {name: decoded.get(name, schemas.ERR_UNREADABLE) for name in map(file_name_of, books)}
+    failures += [(name, error) for name, error in outcomes.items() if error != READ]
+    return staged.filter(F.col("error").isNull()).drop("error"), spark.createDataFrame(failures, "file_name string, error string")

@@ -14,11 +14,14 @@ import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import schemas
 
 _UNREADABLE = schemas.ERR_UNREADABLE
+#: Marks the row that every decoded workbook gives besides its own rows, of which it may have none.
+READ = "read"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
@@ -96,6 +99,10 @@ def _decoder(columns: list[str]):
                     data["file_name"].append(name)
                     data["error"].append(_UNREADABLE)
                     continue
+                for n in columns:
+                    data[n].append(None)
+                data["file_name"].append(name)
+                data["error"].append(READ)
                 header = [h if h is not None else "" for h in (rows[0] if rows else [])]
                 positions = {h: i for i, h in reversed(list(enumerate(header)))}
                 for r in rows[1:]:
@@ -110,7 +117,12 @@ def _decoder(columns: list[str]):
 
 
 def read_workbooks(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
-    """Rows of the first sheet of every workbook in ``paths`` with ``file_name`` and ``error``.
+    """Rows of the first sheet of every workbook in ``paths`` with ``file_name`` and ``error``."""
+    return decoded_workbooks(spark, paths, columns).filter(F.coalesce(F.col("error") != READ, F.lit(True)))
+
+
+def decoded_workbooks(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+    """As :func:`read_workbooks`, with one more row per workbook that was read, its ``error`` being ``READ``.
 
     Columns bind by header name; columns a workbook lacks are NULL.  An
     unreadable workbook gives one row with ``error`` 'unreadable'.  Zero-byte

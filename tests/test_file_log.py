@@ -4,6 +4,7 @@ import datetime as dt
 
 from cardwatch import schemas
 from cardwatch.operators import file_log
+from cardwatch.sources.landing import arrived
 from tests.conftest import rows
 
 RUN = dt.datetime(2024, 5, 15, 6, 0, 0)
@@ -107,3 +108,24 @@ def test_outcomes_and_disposition(spark):
         ("transactions_01052024.txt", "archive/transactions_01052024.txt.backup"),
         ("transactions_02052024.txt", "archive/error/transactions_02052024.txt.backup"),
     ]
+
+
+def test_gaps_are_days_without_a_loaded_file(spark):
+    def row(i, feed, day, error=None, done=RUN):
+        return (i, "f", feed, "txt", "", day and dt.date(2024, 5, day), RUN, done, error)
+
+    log = spark.createDataFrame([
+        row(1, "transactions", 9), row(2, "transactions", 11, "unreadable"), row(3, "transactions", 12, "unreadable"),
+        row(4, "transactions", 12), row(5, "transactions", None, "invalid_date"), row(6, "transactions", 13, None, None),
+        row(7, "terminals", 10, "stale_terminals"), row(8, "passport_blacklist", 14),
+    ], schemas.FILE_LOG)
+    assert rows(file_log.delivery_gaps(log, RUN)) == [
+        ("transactions", dt.date(2024, 5, 10), 0), ("transactions", dt.date(2024, 5, 11), 1),
+        ("transactions", dt.date(2024, 5, 13), 1), ("transactions", dt.date(2024, 5, 14), 0)]
+
+
+def test_arrivals_between_two_runs(spark):
+    names = ["early", "due", "late"]
+    files = spark.createDataFrame([(n, 1, T0 + dt.timedelta(hours=i)) for i, n in enumerate(names)], schemas.LANDING_LISTING)
+    assert rows(arrived(files, T0 + dt.timedelta(hours=1)), "file_name") == [("due",), ("early",)]
+    assert rows(arrived(files, T0 + dt.timedelta(hours=1), T0), "file_name") == [("due",)]

@@ -4,6 +4,7 @@ import datetime as dt
 from pathlib import Path
 
 from cardwatch import schemas
+from cardwatch.operators import file_log
 from cardwatch.plans.landing import ingest_folder
 from cardwatch.plans.warehouse import Warehouse
 from tests.conftest import rows
@@ -31,3 +32,16 @@ def test_corrupt_snapshot_is_logged_and_removes_no_terminal(spark, scratch):
     assert rows(wh.read("dwh_dim_terminals_hist"), "terminal_id", "deleted_flg") == [("T1", 0), ("T2", 0)]
     assert rows(wh.read("dwh_fact_transactions"), "trans_id") == [("1",)]
     assert rows(wh.read("dwh_fact_passport_blacklist"), "passport_num") == [("1234 567890",)]
+
+    # The next snapshot is sound but lists no terminal, so all of them are gone.
+    later = Path(scratch, "later")
+    later.mkdir()
+    (later / "terminals_03052024.xlsx").write_bytes(workbook([[schemas.TERMINAL_FEED_COLUMNS]]))
+    assert ingest_folder(wh, f"file://{later}", dt.datetime(2024, 5, 16, 6)).collect() == []
+    assert rows(wh.read("dwh_dim_terminals_hist").filter("effective_to > '2999-01-01'"), "terminal_id", "deleted_flg") == [("T1", 1), ("T2", 1)]
+    files = file_log.outcomes_since(wh.read("meta_file_processing_log"), dt.datetime(2024, 5, 15))
+    counted = file_log.with_stored_rows(files, wh.read("dwh_fact_transactions", lineage=True),
+                                        wh.read("dwh_fact_passport_blacklist", lineage=True), wh.read("dwh_dim_terminals_hist"))
+    assert rows(counted, "file_name", "stored_rows") == [
+        ("passport_blacklist_01052024.xlsx", 1), ("terminals_01052024.xlsx", 2), ("terminals_02052024.xlsx", 0),
+        ("terminals_03052024.xlsx", 2), ("transactions_01052024.txt", 1)]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from cardwatch import jobs, schemas
 from cardwatch.operators import scd2
-from cardwatch.operators.monitoring import approx_daily_active_cards
+from cardwatch.operators.monitoring import approx_daily_active_cards, master_data_problems
+from tests.conftest import rows
 
 
 def test_active_card_estimate_is_within_five_percent(spark, data_root):
@@ -34,3 +35,13 @@ def test_backfill_equals_merges_in_date_order(spark, small):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, h.collect()), key=repr)
     assert days[0] < dt.date(2024, 5, 1)
     assert scd2.history_violations(got).count() == 0
+
+
+def test_master_data_problems(spark):
+    cards = spark.createDataFrame([("1", "A"), ("1", "A"), ("2", None), ("3", "Z"), (None, "Z"), (None, "Z"), (None, "A")], "card_num string, account string")
+    accounts = spark.createDataFrame([("A", "K"), ("B", None), ("B", "K"), (None, "?")], "account string, client string")
+    clients = spark.createDataFrame([("K",), ("K",), ("K",), (None,), (None,)], "client_id string")
+    assert rows(master_data_problems(cards, accounts, clients)) == sorted([
+        ("repeated_card", "1", 2), ("repeated_account", "B", 2), ("repeated_client", "K", 3),
+        ("card_without_account", "2", 1), ("card_without_account", "3", 1), ("card_without_account", None, 2),
+        ("account_without_client", "B", 1), ("account_without_client", None, 1)], key=repr)

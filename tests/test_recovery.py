@@ -1,12 +1,14 @@
 """Stops, restarts and replays: stored tables end as after one uninterrupted run."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.operators import scd1
-from cardwatch.plans import reporting
+from cardwatch.plans import progress, reporting
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sources.tables import RunInputs
 from cardwatch.streaming import incremental
@@ -18,18 +20,50 @@ FILES = [("transactions_03052024.txt", dt.date(2024, 5, 3)), ("transactions_0405
 
 
 def stored(wh):
-    quarantine = wh.spark.read.parquet(f"{wh.root}/{reporting.QUARANTINE_TABLE}").drop("load")
+    quarantine = wh.spark.read.parquet(f"{wh.root}/{progress.QUARANTINE_TABLE}").drop("load")
     return [rows(wh.read(t)) for t in ("dwh_fact_transactions", "dwh_fact_passport_blacklist", "dwh_dim_terminals_hist")] + [rows(quarantine)]
 
 
-def test_restart_under_another_clock_equals_one_run(spark, small, scratch):
+def test_restart_over_the_files_left_equals_one_run(spark, small, scratch):
     whole = Warehouse(spark, f"{scratch}/whole")
     reporting.run_ingest(whole, RunInputs(spark, small), CLOCK)
-    for step in ("facts", "history"):
-        wh = Warehouse(spark, f"{scratch}/{step}")
-        reporting.run_ingest(wh, RunInputs(spark, small), CLOCK, stop_after=step)
-        reporting.run_ingest(wh, RunInputs(spark, small), CLOCK + dt.timedelta(hours=1))
+    stops = {"transactions_07052024.txt": 23, "history": 0}
+    for stop, interrupted in stops.items():
+        wh = Warehouse(spark, f"{scratch}/{stop}")
+        reporting.run_ingest(wh, RunInputs(spark, small), CLOCK, stop_after=stop)
+        inputs = RunInputs(spark, small)
+        inputs.landing_files = inputs.landing_files.filter(~F.col("file_name").isin(progress.RunProgress(wh, CLOCK).finished_files()))
+        later = CLOCK + dt.timedelta(hours=1)
+        reporting.run_ingest(wh, inputs, later)
         assert stored(wh) == stored(whole)
+        log = wh.read("meta_file_processing_log").collect()
+        assert sum(r["create_dt"] == CLOCK and r["error"] == "interrupted" for r in log) == interrupted
+        assert sum(r["create_dt"] == later for r in log) == interrupted
+
+
+def test_restart_with_the_same_clock_carries_on(spark, small, scratch):
+    once, twice = Warehouse(spark, f"{scratch}/once"), Warehouse(spark, f"{scratch}/twice")
+    reporting.run_ingest(once, RunInputs(spark, small), CLOCK)
+    for stop in ("transactions_07052024.txt", "history", None):
+        reporting.run_ingest(twice, RunInputs(spark, small), CLOCK, stop_after=stop)
+    assert stored(twice) == stored(once)
+    assert rows(twice.read("meta_file_processing_log")) == rows(once.read("meta_file_processing_log"))
+
+
+def test_report_has_all_facts_of_a_hit(spark, scratch):
+    """An id that hits inside the window also reports its facts on other days."""
+    wh = Warehouse(spark, scratch)
+    wh.create_tables()
+    day = dt.date(2024, 5, 1)
+    wh.append("stg_cards", spark.createDataFrame([("C", "A", day, None)], schemas.CARDS))
+    wh.append("stg_accounts", spark.createDataFrame([("A", day, "K", day, None)], schemas.ACCOUNTS))
+    wh.append("stg_clients", spark.createDataFrame([("K", "L", "F", None, day, "P", None, "1", day, None)], schemas.CLIENTS))
+    wh.append("meta_fraud_types", spark.createDataFrame(schemas.FRAUD_TYPES, schemas.FRAUD_TYPE_TABLE))
+    times = [ts("2024-05-06 10:00:00"), ts("2024-05-03 10:00:00")]
+    wh.append("dwh_fact_transactions", spark.createDataFrame(
+        [("1", t, "C", "PAYMENT", Decimal(1), "SUCCESS", "T") for t in times], schemas.FACT_TRANSACTIONS))
+    reporting.refresh_report(wh, CLOCK, window=(ts("2024-05-06 00:00:00"), ts("2024-05-07 00:00:00")))
+    assert rows(wh.read("rep_fraud"), "event_dt") == sorted([(t,) for t in times], key=repr)
 
 
 def test_fresh_report_rows_of_other_days_leave_those_days_alone(spark, scratch):
