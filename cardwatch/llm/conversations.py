@@ -186,7 +186,9 @@ def repair_plans(marked: DataFrame) -> DataFrame:
     block = F.floor((F.col("place") - 1) / _BLOCK).alias("block")
     letters = marked.groupBy("conv_id", block).agg(F.array_sort(F.collect_list(F.struct("place", "letter"))).alias("turns"))
     letters = letters.select(F.col("conv_id").cast("long").alias("conv_id"), "block", F.array_join("turns.letter", "").alias("letters"))
-    return letters.repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInPandas(
+    # A number of its own keeps Spark from putting small rows with much work into one task.
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return letters.repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "block").mapInPandas(
         _plan, "conv_id bigint, place bigint, cost bigint, edits array<string>"
     )
 

@@ -10,15 +10,15 @@ counts, short ones too.
 
 Menus, footers and the like are left out by their elements and roles.  Classes
 and ids are no proof: a wrapper of the whole page may be named after its
-sidebar.  So they only lower the score of what stands in such an element, and
-not if it holds an article or most of the text.
+sidebar, and a form may hold the whole page.  So such elements are left out
+unless the page's own article is in them, or all of its prose.  How much text
+they hold does not matter: comments may be longer than what they comment on.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -53,7 +53,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 _SCOPES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 
 #: Elements and names that mark what surrounds an article.
-_ASIDE = frozenset("nav footer aside form menu button select label dialog search fieldset".split())
+_ASIDE = frozenset("nav footer aside menu button select label dialog search fieldset".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|adslot|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|nav\w*|menus?|sidebar\w*|side|footer|"
@@ -66,9 +66,6 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，！？；：、।؟]")
 #: Share of the best fused score that a path needs.
 THRESHOLD = 0.25
 
-#: Factor for the score of text in an element that is named like a menu, notice or comment.
-DOUBT = 0.1
-
 _ARTICLE = re.compile(r"(?:article|main)\b")
 
 
@@ -80,7 +77,10 @@ class Block:
     elements: tuple[int, ...]
     text: str
     link_chars: int
-    doubtful: bool = False
+
+    @property
+    def is_prose(self) -> bool:
+        return self.link_chars < len(self.text) and self.path[-1:] not in [(h,) for h in _HEADINGS] and bool(_PUNCTUATION.search(self.text))
 
 
 @dataclass
@@ -149,7 +149,7 @@ class _Reader:
             or named.get("role", "").lower() in _ASIDE_ROLES
         )
         self.opened += 1
-        if name not in ("html", "body", "article", "main", *_HEADINGS) and not (in_article and name == "header") and _ASIDE_NAMES.search(labels):
+        if name == "form" or name not in ("html", "body", "main", *_HEADINGS) and not (in_article and name == "header") and _ASIDE_NAMES.search(labels):
             self.named_aside.add(self.opened)
         self.stack.append(_Open(name, f"{name}.{named['class']}" if named.get("class") else name, self.opened, outside))
 
@@ -161,25 +161,19 @@ class _Reader:
             self.pop_to({name})
 
 
-def _mark_doubtful(blocks: list[Block], named_aside: set[int]) -> None:
-    """Mark the blocks in elements named like asides, unless these hold an article or most of the text."""
-    sizes: Counter[int] = Counter()
-    articles = set()
-    for b in blocks:
-        for number, label in zip(b.elements, b.path):
-            sizes[number] += len(b.text) - b.link_chars
-            if _ARTICLE.match(label):
-                articles.add(number)
-    # Comments and teasers can be articles too, but small ones beside the page's own.
-    least = max((sizes[n] for n in articles), default=0) / 4
-    around = set()
-    for b in blocks:
-        inner = max((at for at, n in enumerate(b.elements) if n in articles and sizes[n] >= least), default=0)
-        around.update(b.elements[:inner])
-    half = sum(len(b.text) - b.link_chars for b in blocks) / 2
-    doubtful = {n for n in named_aside - around if sizes[n] <= half}
+def _without_asides(blocks: list[Block], named_aside: set[int]) -> list[Block]:
+    """Leave out the blocks in forms and elements named like asides, but for those around the page's own text."""
     for b in blocks:
-        b.doubtful = not doubtful.isdisjoint(b.elements)
+        own = next((at for at, label in enumerate(b.path) if _ARTICLE.match(label) and b.elements[at] not in named_aside), None)
+        if own is not None and b.is_prose:
+            # The first article is the page's own; later ones may be comments or teasers.
+            named_aside = named_aside - set(b.elements[:own])
+            break
+    prose = [b for b in blocks if b.is_prose]
+    while prose and not any(named_aside.isdisjoint(b.elements) for b in prose):
+        # All prose stands in such elements, so the outermost are wrappers.
+        named_aside = named_aside - {next(n for n in b.elements if n in named_aside) for b in prose}
+    return [b for b in blocks if named_aside.isdisjoint(b.elements)]
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -195,32 +189,30 @@ def blocks_of(page: str) -> list[Block]:
             reader.end(name.lower()) if found["end"] else reader.start(name.lower(), found["attributes"])
     reader.text(page[at:])
     reader.close_block()
-    if reader.named_aside:
-        _mark_doubtful(reader.blocks, reader.named_aside)
-    return reader.blocks
+    return _without_asides(reader.blocks, reader.named_aside) if reader.named_aside else reader.blocks
 
 
-def path_scores(blocks: list[Block]) -> dict[tuple[bool, tuple[str, ...]], float]:
-    """Fused and smoothed text and punctuation ratio of each tag path, apart for doubtful blocks."""
-    sums: dict[tuple[bool, tuple[str, ...]], list[int]] = {}
+def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+    """Fused and smoothed text and punctuation ratio of each tag path."""
+    sums: dict[tuple[str, ...], list[int]] = {}
     for b in blocks:
-        own = sums.setdefault((b.doubtful, b.path), [0, 0, 0])
+        own = sums.setdefault(b.path, [0, 0, 0])
         own[0] += len(b.text) - b.link_chars
         own[1] += len(_PUNCTUATION.findall(b.text)) if b.link_chars < len(b.text) else 0
         own[2] += 1
-    around: dict[tuple[bool, tuple[str, ...]], list[int]] = {}
-    for (doubtful, path), own in sums.items():
-        near = around.setdefault((doubtful, path[:-1]), [0, 0, 0])
+    around: dict[tuple[str, ...], list[int]] = {}
+    for path, own in sums.items():
+        near = around.setdefault(path[:-1], [0, 0, 0])
         for i in range(3):
             near[i] += own[i]
     scores = {}
-    for (doubtful, path), (chars, marks, n) in sums.items():
-        near = around[doubtful, path[:-1]]
+    for path, (chars, marks, n) in sums.items():
+        near = around[path[:-1]]
         smooth_chars = (chars / n + near[0] / near[2]) / 2
         smooth_marks = (marks / n + near[1] / near[2]) / 2
-        prior = (4.0 if any(map(_ARTICLE.match, path)) else 1.0) * (DOUBT if doubtful else 1.0)
+        prior = 4.0 if any(map(_ARTICLE.match, path)) else 1.0
         # The whole text of a path counts too, or one long notice would outweigh an article of many paragraphs.
-        scores[doubtful, path] = prior * smooth_chars * (1 + smooth_marks) * (near[0] + 1)
+        scores[path] = prior * smooth_chars * (1 + smooth_marks) * (near[0] + 1)
     return scores
 
 
@@ -232,14 +224,14 @@ def main_text(page: str | None) -> str:
         return ""
     least = THRESHOLD * max(scores.values())
     winners = {path for path, score in scores.items() if score >= least}
-    won = lambda b: (b.doubtful, b.path) in winners
-    sure = [b for b in blocks if won(b) and not b.doubtful]
-    roots = {b.elements[max(0, len(b.path) - 2)] if b.elements else 0 for b in sure}
+    won = [b for b in blocks if b.path in winners]
+    roots = {b.elements[max(0, len(b.path) - 2)] if b.elements else 0 for b in won}
     # An article or main element around a winner is the article as a whole.
-    for b in sure:
+    for b in won:
         roots.update(n for n, label in zip(b.elements, b.path) if _ARTICLE.match(label))
-    menu = lambda b: b.link_chars > 0.8 * len(b.text) and not any(map(_ARTICLE.match, b.path))
-    return "\n".join(b.text for b in blocks if (won(b) or not b.doubtful and not roots.isdisjoint(b.elements)) and not menu(b))
+    # A paragraph may be one link; other blocks of links are menus.
+    menu = lambda b: b.link_chars > 0.8 * len(b.text) and not any(map(_ARTICLE.match, b.path)) and b.path[-1:] != ("p",)
+    return "\n".join(b.text for b in blocks if (b.path in winners or not roots.isdisjoint(b.elements)) and not menu(b))
 
 
 def extracted_pages(pages: DataFrame) -> DataFrame:

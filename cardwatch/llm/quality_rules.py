@@ -31,8 +31,8 @@ MEASURES = {"word_length": 1.5, "symbol_share": 0.05, "dup_line_share": 0.5, "re
 #: A value is far outside when it is this many interquartile ranges beyond a quartile.
 FAR = 4.0
 
-#: Documents that a language and source need for limits of their own.
-MIN_GROUP = 100
+#: Documents with which a language and source sets one half of its own limits.
+HALF_TRUSTED = 100
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -106,9 +106,9 @@ def _measures() -> dict[str, Column]:
 def adaptive_limits(counts: DataFrame) -> DataFrame:
     """Lowest and highest accepted value of each measure per language and source.
 
-    A group of fewer than :data:`MIN_GROUP` documents is too small to speak for
-    itself and takes the limits of its language, whose sketch is the merger of
-    its groups' sketches.
+    A group's quartiles are blended with those of its language, whose sketch is
+    the merger of its groups' sketches.  The group's share grows evenly with its
+    documents and is one half at :data:`HALF_TRUSTED`.
     """
     measures = _measures()
     sketches = staged(
@@ -120,9 +120,11 @@ def adaptive_limits(counts: DataFrame) -> DataFrame:
     by_language = sketches.groupBy(F.col("lang").alias("of_lang")).agg(*(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in measures))
     limits = []
     for name, least in MEASURES.items():
-        sketch = F.when(F.col("n_docs") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        known = F.kll_sketch_get_n_double(sketch) > 0
-        low, high = (F.when(known, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75))
+        trust = F.col("n_docs") / (F.col("n_docs") + HALF_TRUSTED)
+        own, all_own = (
+            [F.when(F.kll_sketch_get_n_double(s) > 0, F.kll_sketch_get_quantile_double(s, F.lit(q))) for q in (0.25, 0.75)] for s in (name, f"all_{name}")
+        )
+        low, high = (trust * F.coalesce(a, b) + (1 - trust) * b for a, b in zip(own, all_own))
         reach = F.greatest(FAR * (high - low), F.lit(least))
         limits += [(low - reach).alias(f"{name}_from"), (high + reach).alias(f"{name}_to")]
     return sketches.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
