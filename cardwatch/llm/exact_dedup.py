@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.staging import staged
+from cardwatch.llm.staging import staged, with_own_columns
 
 #: Fingerprints that one run of the merged filter holds on average.
 RUN_LENGTH = 50_000
@@ -137,19 +137,12 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
     Rows that agree in doc_id and text cannot be told apart by their decision;
     any one of them stays.
     """
-    key = ["_id", "_sha", "_chars"]
-    keyed = docs.withColumns({
-        "_id": F.col("doc_id"),
-        "_sha": F.sha2(normalised(F.col("text")), 256),
-        "_chars": F.coalesce(F.length("text"), F.lit(0)).cast("long"),
-    })
-    decided = staged(exact_duplicates(docs), "exact-decisions").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), F.col("n_chars").alias("_chars"), "kept"
+    keyed = with_own_columns(
+        docs, id=F.col("doc_id"), sha=F.sha2(normalised(F.col("text")), 256), chars=F.coalesce(F.length("text"), F.lit(0)).cast("long")
     )
+    decided = staged(exact_duplicates(docs), "exact-decisions")
     # One row per key that keeps a row, with the number of rows it stands for.
-    stays = decided.groupBy(*key).agg(F.count("*").alias("_rows"), F.max("kept").alias("_kept")).filter("_kept")
-    same = keyed["_id"].eqNullSafe(stays["_id"]) & (keyed["_sha"] == stays["_sha"]) & (keyed["_chars"] == stays["_chars"])
-    left = keyed.join(stays.select(F.col("_id"), "_sha", "_chars", "_rows"), same).select(*(keyed[c] for c in docs.columns), keyed["_sha"], "_rows")
-    alone = left.filter("_rows = 1").select(*docs.columns)
-    tied = left.filter("_rows > 1").dropDuplicates(["_sha"]).select(*docs.columns)
-    return alone.unionByName(tied)
+    stays = decided.groupBy("doc_id", "text_sha256", "n_chars").agg(F.count("*").alias("rows"), F.max("kept").alias("kept")).filter("kept")
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256")) & (F.col("chars") == F.col("n_chars"))
+    left = keyed.join(stays, same).select("own", "sha", "rows")
+    return left.filter("rows = 1").unionByName(left.filter("rows > 1").dropDuplicates(["sha"])).select("own.*")

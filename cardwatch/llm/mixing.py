@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.staging import staged
+from cardwatch.llm.staging import staged, with_own_columns
 
 #: Documents that one sorting step of a permutation holds on average.
 SLICE_ROWS = 20_000
@@ -119,9 +119,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Rows that share a doc_id are read equally often, as often as the one read most.
     """
-    readings = mixed_order(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg((F.max("pass") + 1).alias("_times"))
-    return (
-        docs.join(readings, docs["doc_id"].eqNullSafe(readings["_id"]))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-        .select(*docs.columns)
-    )
+    readings = mixed_order(docs, **options).groupBy("doc_id").agg((F.max("pass") + 1).alias("times"))
+    rows = with_own_columns(docs, id=F.col("doc_id")).join(readings, F.col("id").eqNullSafe(F.col("doc_id")))
+    return rows.select("own", F.explode(F.sequence(F.lit(1), "times"))).select("own.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.shingles import mixed, shingle_set
-from cardwatch.llm.staging import staged
+from cardwatch.llm.staging import staged, with_own_columns
 
 #: 32 bands of 4 registers: a pair of similarity 0.8 agrees in no band once in 20 million times.
 BANDS, ROWS = 32, 4
@@ -224,4 +224,4 @@ def without_near_copies(docs: DataFrame, percent: int = 80, shingle_words: int =
     Rows that share a doc_id count as one document and stay together.
     """
     gone = near_duplicates(docs, percent, shingle_words).filter("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return with_own_columns(docs, doc_id=F.col("doc_id")).join(gone, "doc_id", "left_anti").select("own.*")

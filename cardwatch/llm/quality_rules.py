@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.staging import staged
+from cardwatch.llm.staging import staged, with_own_columns
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -157,6 +157,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`quality_verdicts` keeps, with their own columns."""
-    kept = quality_verdicts(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")).distinct()
-    keyed = docs.withColumn("_key", content_key())
-    return keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_key"] == kept["_content"]), "left_semi").select(*docs.columns)
+    kept = quality_verdicts(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("content").alias("kept_content")).distinct()
+    keyed = with_own_columns(docs, id=F.col("doc_id"), content=content_key())
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("kept_content"))
+    return keyed.join(kept, same, "left_semi").select("own.*")

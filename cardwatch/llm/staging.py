@@ -6,7 +6,8 @@ repeating the work, and it outlives the executors that wrote it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardwatch.session import scratch_path
 
@@ -14,6 +15,14 @@ from cardwatch.session import scratch_path
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def with_own_columns(rows: DataFrame, **keys: Column) -> DataFrame:
+    """The rows in one column, ``own``, beside the given keys, so that none of their names can clash with a key's.
+
+    ``select("own.*")`` brings them back as they were.
+    """
+    return rows.select(F.struct("*").alias("own"), *(key.alias(name) for name, key in keys.items()))
+
+
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` below the shared checkpoint folder and read it back.
 
