@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss, nothing before or after.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 # A plain decimal number: digits with at most one point, no sign or exponent.
-DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Listing date of the blacklist: yyyy-MM-dd, optionally followed by ' 00:00:00'.
-LISTING_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( 00:00:00)?$"
+LISTING_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( 00:00:00)?\z"
 
 
 def _digits(c: Column, pos: int, length: int) -> Column:
@@ -54,7 +54,7 @@ def decimal_amount(c: Column) -> Column:
 
 def file_date(c: Column) -> Column:
     """Read the eight digits of a delivery name as DDMMYYYY; NULL for no real date."""
-    return F.when(c.rlike(r"^\d{8}$"), _calendar_date(_digits(c, 5, 4), _digits(c, 3, 2), _digits(c, 1, 2)))
+    return F.when(c.rlike(r"^\d{8}\z"), _calendar_date(_digits(c, 5, 4), _digits(c, 3, 2), _digits(c, 1, 2)))
 
 
 def listing_date(c: Column) -> Column:

@@ -19,7 +19,7 @@ from cardwatch.functions.parsing import file_date, midnight, ntz
 
 # A delivery name: feed word, underscore, eight digits, a dot and a format, and
 # nothing else (case counts).
-DELIVERY_NAME_PATTERN = r"^(transactions|passport_blacklist|terminals)_([0-9]{8})\.(txt|csv|xlsx)$"
+DELIVERY_NAME_PATTERN = r"^(transactions|passport_blacklist|terminals)_([0-9]{8})\.(txt|csv|xlsx)\z"
 
 
 def discover_files(listing: DataFrame) -> DataFrame:

@@ -164,8 +164,9 @@ def redelivered_transactions(typed: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("trans_id")
         .agg(
             F.min(F.struct("_file_day", "file_name")).getField("file_name").alias("first_file"),
-            F.countDistinct("file_name").cast("int").alias("files"),
-            (F.countDistinct(attrs) > 1).alias("conflicting"),
+            # An id comes in a few files; distinct counts would copy every row.
+            F.size(F.collect_set("file_name")).alias("files"),
+            (~F.min(attrs).eqNullSafe(F.max(attrs))).alias("conflicting"),
         )
         .filter(F.col("files") >= 2)
     )

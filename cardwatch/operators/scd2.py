@@ -338,7 +338,7 @@ def change_summary(tagged: DataFrame, snapshots: DataFrame, days: list[dt.date])
 
 def snapshot_files_from_feed(feed_terminals: DataFrame) -> DataFrame:
     """Terminal deliveries named in the feed with a real date; one per date, the first by name."""
-    pattern = r"^terminals_([0-9]{8})\.(txt|csv|xlsx)$"
+    pattern = r"^terminals_([0-9]{8})\.(txt|csv|xlsx)\z"
     named = (
         feed_terminals.select("file_name").distinct()
         .filter(F.col("file_name").rlike(pattern))

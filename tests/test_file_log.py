@@ -23,7 +23,7 @@ def history(spark, last_from=dt.datetime(2024, 4, 30)):
 def test_only_whole_delivery_names_match(spark):
     names = ["transactions_01052024.txt", "transactions_01052024.txt.backup", "notes.txt",
              "Transactions_02052024.txt", "terminals_2024-05-03.xlsx", "passport_blacklist_05052024.xls",
-             "transactions_0105202.txt", "~$terminals_06052024.xlsx", "terminals_01052024.xlsx",
+             "transactions_0105202.txt", "transactions_01052024.txt\n", "~$terminals_06052024.xlsx", "terminals_01052024.xlsx",
              "passport_blacklist_01052024.csv"]
     got = rows(file_log.discover_files(listing(spark, names)), "file_name", "info_type", "file_date", "data_format")
     assert got == [
