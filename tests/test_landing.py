@@ -3,10 +3,11 @@
 import datetime as dt
 from pathlib import Path
 
-from cardwatch import schemas
+from cardwatch import jobs, schemas
 from cardwatch.operators import file_log
 from cardwatch.plans.landing import ingest_folder
 from cardwatch.plans.warehouse import Warehouse
+from cardwatch.sources.tables import RunInputs
 from tests.conftest import rows
 from tests.xlsx_writer import workbook
 
@@ -45,3 +46,17 @@ def test_corrupt_snapshot_is_logged_and_removes_no_terminal(spark, scratch):
     assert rows(counted, "file_name", "stored_rows") == [
         ("passport_blacklist_01052024.xlsx", 1), ("terminals_01052024.xlsx", 2), ("terminals_02052024.xlsx", 0),
         ("terminals_03052024.xlsx", 2), ("transactions_01052024.txt", 1)]
+
+
+def test_a_morning_run_knows_only_what_has_arrived(spark, small, monkeypatch):
+    clocks = jobs.MORNINGS[:2]
+    monkeypatch.setattr(jobs, "MORNINGS", clocks)
+    wh = jobs.warehouse_after_mornings(spark, small)
+    log = [r for r in wh.read("meta_file_processing_log").collect() if r["create_dt"] in clocks]
+    came = {r["file_name"]: r["modified_at"] for r in file_log.discover_files(RunInputs(spark, small).landing_files).collect()}
+    assert {(r["file_name"], r["create_dt"]) for r in log} == {(n, min(c for c in clocks if at <= c)) for n, at in came.items() if at <= clocks[-1]}
+    stored = {r[0] for r in wh.read("dwh_fact_transactions", lineage=True).select("file_name").distinct().collect()}
+    assert stored == {r["file_name"] for r in log if r["info_type"] == "transactions" and r["error"] is None}
+    # Each run reports the last day it has, and leaves the earlier report alone.
+    reported = {(r["event_dt"].date(), r["report_dt"]) for r in wh.read("rep_fraud").collect()}
+    assert reported == {(c.date() - dt.timedelta(days=1), c) for c in clocks}
