@@ -7,7 +7,9 @@ that start alike, wherever their documents are stored:
 1. Every string of 50 bytes is named by the smallest hash of the 20-byte grams
    in it.  Neighbouring strings mostly share their name, and equal strings
    always do.  Names met in one document only are put aside.
-2. The stretches of text behind each remaining name go to one shard.
+2. The stretches of text behind each remaining name go to one shard.  Of equal
+   stretches in a group of documents only the earliest goes there: the others
+   have an earlier copy, so all of their bytes go at once.
 3. A shard orders the suffixes of its stretches by induced sorting on disk;
    suffixes that share 50 bytes stand together there, whatever their number.
 """
@@ -155,8 +157,11 @@ def _shared(part: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": keys[cuts], "names": [n.tobytes() for n in np.split(names, cuts[1:])] if len(keys) else []})
 
 
+_STRETCH_COLUMNS = ["part", "keys", "ranks", "starts", "lengths", "text"]
+
+
 def _stretches(bits: int):
-    """The text behind shared names, gathered per shard."""
+    """The text behind shared names, gathered per shard; rows without text hold stretches that go whole."""
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts, (keys, ranks, wanted) in _gathered(batches, ["key", "rank", "names"]):
@@ -165,7 +170,13 @@ def _stretches(bits: int):
             shared = np.isin(names, np.frombuffer(b"".join(n for own in wanted for n in own), np.uint64))
             names, document, starts, lengths = names[shared], document[shared], starts[shared], (ends - starts)[shared] + LENGTH - 1
             offsets = np.cumsum([0, *map(len, texts)])[document]
-            yield dealt(data, names, starts, lengths, [np.array(keys, np.int64)[document], np.array(ranks, np.int64)[document], starts - offsets, lengths])
+            columns = [np.array(keys, np.int64)[document], np.array(ranks, np.int64)[document], starts - offsets, lengths]
+            led = _earliest_copies(data, starts, lengths, columns[1])
+            yield dealt(data, names[led], starts[led], lengths[led], [c[led] for c in columns])
+            if not led.all():
+                # Spread by document: a passage that many share makes no large shard.
+                part = int(columns[0][~led][0]) % (1 << bits)
+                yield pd.DataFrame([(part, *(c[~led].tobytes() for c in columns), None)], columns=_STRETCH_COLUMNS)
 
     def dealt(data: np.ndarray, names: np.ndarray, starts: np.ndarray, lengths: np.ndarray, columns: list[np.ndarray]) -> pd.DataFrame:
         part = _parts(names, bits)
@@ -176,11 +187,20 @@ def _stretches(bits: int):
             if a < b:
                 own = order[a:b]
                 rows.append((p, *(c[own].tobytes() for c in columns), _taken(data, starts[own], lengths[own]).tobytes()))
-        return pd.DataFrame(rows, columns=["part", "keys", "ranks", "starts", "lengths", "text"])
+        return pd.DataFrame(rows, columns=_STRETCH_COLUMNS)
 
     return gather
 
 
+def _earliest_copies(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether no equal stretch of ``data`` has a smaller rank."""
+    numbers: dict[bytes, int] = {}
+    which = np.array([numbers.setdefault(data[a : a + n].tobytes(), len(numbers)) for a, n in zip(starts.tolist(), lengths.tolist())], np.int64)
+    first = np.full(len(numbers), _LAST)
+    np.minimum.at(first, which, ranks)
+    return ranks == first[which]
+
+
 def _taken(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The given stretches of ``data``, one after the other."""
     return data[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)]
@@ -206,9 +226,13 @@ def _earliest(text: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _repeats(shard: pd.DataFrame) -> pd.DataFrame:
-    """Starts of strings that an earlier document has, as runs per document."""
-    keys, ranks, starts, lengths = (np.concatenate([np.frombuffer(x, np.int64) for x in shard[c]]) for c in ("keys", "ranks", "starts", "lengths"))
+def _numbers(rows: pd.DataFrame, *columns: str) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(rows[c]), np.int64) for c in columns]
+
+
+def _repeated_runs(shard: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings that an earlier document has: document, start and end."""
+    keys, ranks, starts, lengths = _numbers(shard, "keys", "ranks", "starts", "lengths")
     text = np.frombuffer(b"".join(shard["text"]), np.uint8)
     # Equal stretches are sorted once, for their earliest document. UTF-8 has no
     # byte 255, so it can stand for 0, which ends a stretch.
@@ -221,20 +245,33 @@ def _repeats(shard: pd.DataFrame) -> pd.DataFrame:
     sizes = np.array([len(s) + 1 for s in numbers])
     joined = np.frombuffer(b"\0".join(s.replace(b"\0", b"\xff") for s in numbers) + b"\0", np.uint8)
     lowest = _earliest(joined, np.repeat(first, sizes))
-    # Back to every document's own stretch.
-    counts = lengths - LENGTH + 1
-    begins = (np.cumsum(sizes) - sizes)[which]
+    # Back to the stretches. Those with an earlier copy go whole, the others where a string has one.
+    led = ranks == first[which]
+    own_keys, own_ranks, own_starts, counts = keys[led], ranks[led], starts[led], lengths[led] - LENGTH + 1
+    begins = (np.cumsum(sizes) - sizes)[which[led]]
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    repeated = lowest[np.repeat(begins, counts) + offset] < np.repeat(ranks, counts)
-    key, start = np.repeat(keys, counts)[repeated], (np.repeat(starts, counts) + offset)[repeated]
+    repeated = lowest[np.repeat(begins, counts) + offset] < np.repeat(own_ranks, counts)
+    stretch, start = np.repeat(np.arange(len(counts)), counts)[repeated], (np.repeat(own_starts, counts) + offset)[repeated]
+    new = np.append(True, (np.diff(stretch) != 0) | (np.diff(start) != 1))[: len(start)]
+    last = np.append(new[1:], True)[: len(start)]
+    return (
+        np.concatenate([own_keys[stretch[new]], keys[~led]]),
+        np.concatenate([start[new], starts[~led]]),
+        np.concatenate([start[last] + LENGTH, (starts + lengths)[~led]]),
+    )
+
+
+def _repeats(shard: pd.DataFrame) -> pd.DataFrame:
+    """Runs that go, by document."""
+    settled = shard["text"].isna()
+    key, start, length = _numbers(shard[settled], "keys", "starts", "lengths")
+    end = start + length
+    if not settled.all():
+        key, start, end = (np.concatenate(pair) for pair in zip((key, start, end), _repeated_runs(shard[~settled])))
     order = np.lexsort((start, key))
-    key, start = key[order], start[order]
-    new_key = np.append(True, key[1:] != key[:-1])[: len(key)]
-    new_run = np.flatnonzero(new_key | np.append(True, np.diff(start) != 1)[: len(key)])
-    run_key, run_from, run_to = key[new_run], start[new_run], start[np.append(new_run[1:], len(start)) - 1] + LENGTH if len(start) else start
-    cuts = np.flatnonzero(new_key[new_run])
-    runs = np.stack([run_from, run_to], 1) if len(start) else np.empty((0, 2), np.int64)
-    return pd.DataFrame({"key": run_key[cuts], "runs": [r.tobytes() for r in np.split(runs, cuts[1:])] if len(cuts) else []})
+    key, runs = key[order], np.stack([start[order], end[order]], 1)
+    cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    return pd.DataFrame({"key": key[cuts], "runs": [r.tobytes() for r in np.split(runs, cuts[1:])] if len(cuts) else []})
 
 
 def removed_spans(runs: list[bytes] | None) -> np.ndarray:

@@ -86,8 +86,16 @@ def test_components(spark):
     assert {r.node: r.component for r in got} == group and len(got) == len(group)
 
 
-def test_repeated_passages(documents):
-    rows = odd_rows()
+def shared_notices():
+    """Made-up documents that quote a few long notices, some under the same or no id."""
+    draw = random.Random(8)
+    notices = ["".join(draw.choices("abcdefg ", k=k)) for k in (49, 50, 70, 130, 400)]
+    ids = [*range(60), None, None, 7, 7]
+    return [(i, " ".join(draw.choice([n, n[draw.randrange(20) :], str(draw.random())]) for n in draw.choices(notices, k=4))) for i in draw.sample(ids, len(ids))]
+
+
+@pytest.mark.parametrize("rows, parts", [(odd_rows(), 8), (shared_notices(), 1), (shared_notices(), 8)])
+def test_repeated_passages(documents, rows, parts):
     first = {}
     rank = lambda i: float("inf") if i is None else i
     for i, t in rows:
@@ -104,7 +112,7 @@ def test_repeated_passages(documents):
                 gone[k : k + LENGTH] = True
         kept = bytes(np.frombuffer(b, np.uint8)[~gone[:-1]])
         want.append((i, len(b), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()))
-    got = [tuple(r)[:5] for r in repeated_passages(documents(*rows)).collect()]
+    got = [tuple(r)[:5] for r in repeated_passages(documents(*rows).repartition(parts)).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
