@@ -6,6 +6,10 @@ sketches merge register by register and agree in about as many registers as
 their sets have in common.  Documents that agree in a whole band of registers
 are candidates; a joint likelihood estimate drops the hopeless ones, and what
 remains is linked only if the full sets say so.
+
+Documents on one template agree in many bands without being near copies.  Where
+a band holds many that are still apart, only those are compared that share one
+of their rarest shingles, which near copies always do.
 """
 
 from __future__ import annotations
@@ -28,6 +32,9 @@ REGISTERS = BANDS * ROWS
 #: Documents of a band that are compared in one piece.
 BLOCK = 500
 
+#: Leading bits of a shingle's hash by which its frequency is counted; bounds the table that tasks get.
+COUNTED_BITS = 20
+
 #: Ratio of neighbouring register values.
 SCALE = 1.001
 
@@ -117,12 +124,61 @@ def _similar(percent: int):
     return keep
 
 
+def _counted(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    times = np.zeros(1 << COUNTED_BITS, np.int64)
+    for batch in batches:
+        if len(batch):
+            times += np.bincount(_counted(np.frombuffer(b"".join(batch["own"]), np.uint64)), minlength=len(times))
+    found = np.flatnonzero(times)
+    yield pd.DataFrame({"place": found, "times": times[found]})
+
+
+def rarest(own: np.ndarray, times: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, as many as it takes to share one with every set of this similarity.
+
+    Similar sets have ``percent`` of either one in common.  In any order that
+    holds for all sets, the first of these common shingles comes this early in both.
+    """
+    return own[np.lexsort((own, times[_counted(own)]))[: len(own) - -(-len(own) * percent // 100) + 1]]
+
+
+def _rare_shingles(times, percent: int):
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                rare = [rarest(np.frombuffer(own, np.uint64), times.value, percent) for own in batch["own"]]
+                nodes = batch[["node", "component"]].loc[np.repeat(batch.index, list(map(len, rare)))]
+                yield nodes.assign(band=np.concatenate(rare).view(np.int64))
+
+    return name
+
+
+def _sharing_rare_shingles(apart: DataFrame, percent: int) -> DataFrame:
+    """Nodes of ``apart`` (node, component, own) under each of their rarest shingles, as bands of slot -1."""
+    counts = apart.select("own").mapInPandas(_frequencies, "place bigint, times bigint").groupBy("place").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(1 << COUNTED_BITS, np.int64)
+    times[counts["place"].to_numpy()] = counts["times"].to_numpy()
+    table = apart.sparkSession.sparkContext.broadcast(times)
+    named = apart.mapInPandas(_rare_shingles(table, percent), "node bigint, component bigint, band bigint")
+    return staged(named.withColumn("slot", F.lit(-1)), "rare-shingles")
+
+
+def _torn(placed: DataFrame) -> DataFrame:
+    """Bands whose nodes lie in several components, with their number of nodes."""
+    ends = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    return ends.filter("low <> high").select("band", "n")
+
+
 def _links_across(percent: int):
     """Links between the components that meet in the cells of bands, one for each pair that they join."""
 
     def link_all(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["band", "row", "column"], ignore_index=True)
-        place = cells[["band", "row", "column"]].to_numpy()
+        cells = cells.sort_values(["band", "slot", "row", "column"], ignore_index=True)
+        place = cells[["band", "slot", "row", "column"]].to_numpy()
         cuts = np.append(np.flatnonzero(np.append(True, (place[1:] != place[:-1]).any(1))), len(cells))
         columns = [cells[c].to_numpy() for c in ("node", "own", "block", "component", "slot")]
         registers = np.frombuffer(b"".join(cells["registers"]), np.int16).reshape(-1, BANDS, ROWS)
@@ -140,8 +196,9 @@ def _links_across(percent: int):
         for x in np.flatnonzero(component != largest):
             equal = registers == registers[x]
             agree = equal.all(2)
-            # A pair that shares several bands is compared in the first of them.
-            due = (component != component[x]) & (agree.argmax(1) == slot) & agree[:, slot] & (one_block | (block != block[x]))
+            due = (component != component[x]) & (one_block | (block != block[x]))
+            if slot >= 0:  # a pair that shares several bands is compared in the first of them
+                due &= (agree.argmax(1) == slot) & agree[:, slot]
             likely = likely_similarity(equal.sum((1, 2)), sizes, sizes[x])
             due &= _possible(likely, percent)
             for y in sorted(np.flatnonzero(due), key=lambda y: -likely[y]):
@@ -195,18 +252,27 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     components = staged(connected_components(links), "components")
 
     # Then, within bands whose documents are still apart, all against all, so
-    # that no link is lost.  Large bands are cut into blocks that meet in cells.
-    placed = staged(members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-bands")
-    torn = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("band")
+    # that no link is lost. In large bands, rare shingles tell who may be similar.
+    placed = staged(
+        members.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "band", "slot"), "placed-bands"
+    )
+    torn = staged(_torn(placed), "torn-bands")
+    meeting = placed.join(torn.filter(F.col("n") <= BLOCK), "band")
+    crowded = placed.join(torn.filter(F.col("n") > BLOCK), "band").select("node", "component").distinct()
+    crowded = staged(crowded.join(sets.select("node", "own"), "node"), "crowded-bands")
+    if not crowded.isEmpty():
+        rare = _sharing_rare_shingles(crowded, percent)
+        meeting = meeting.unionByName(rare.join(_torn(rare), "band"))
+    # A large group is cut into blocks that meet in cells.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    cells = (
-        placed.join(torn, "band")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    meeting = staged(
+        meeting.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
-        .withColumn("heap", F.pmod(F.xxhash64("band", "row", "column"), F.lit(1 + nodes.count() // BLOCK)))
-        .join(sets, "node")
+        .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")}),
+        "cells",
     )
+    heap = F.pmod(F.xxhash64("band", "row", "column"), F.lit(1 + meeting.count() // BLOCK))
+    cells = meeting.withColumn("heap", heap).join(sets, "node")
     more = staged(cells.groupBy("heap").applyInPandas(_links_across(percent), "a bigint, b bigint"), "later-links")
     if not more.isEmpty():
         components = staged(connected_components(links.union(more)), "components")

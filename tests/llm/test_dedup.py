@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from cardwatch.llm import shingles
+from cardwatch.llm import near_dedup, shingles
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.exact_dedup import exact_duplicates, without_exact_copies
 from cardwatch.llm.line_dedup import repeated_units, without_units
@@ -48,8 +48,17 @@ def test_exact_copies(documents):
     assert left.count() == len(by_sha) and left.columns == documents(*rows).columns
 
 
-def test_near_copies(documents):
-    rows = [r for r in odd_rows() if r[0] is not None]
+def on_one_template():
+    """Made-up texts that share most words with all others, and a few more with their neighbours."""
+    draw = random.Random(4)
+    frame = [f"t{i}" for i in range(90)]
+    return [(i, " ".join([*frame, *(f"g{i // 4}-{k}" for k in range(20)), *(f"own{i}-{k}" for k in range(draw.randrange(20)))])) for i in range(60)]
+
+
+@pytest.mark.parametrize("rows, block", [(odd_rows(), 500), (on_one_template(), 5)])
+def test_near_copies(documents, monkeypatch, rows, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    rows = [r for r in rows if r[0] is not None]
     sets = {}
     for i, t in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
