@@ -12,6 +12,7 @@ from cardwatch import schemas
 from cardwatch.operators import file_log
 from cardwatch.plans import reporting
 from cardwatch.plans.warehouse import Warehouse
+from cardwatch.session import small_table
 from cardwatch.sources.landing import list_folder
 from cardwatch.sources.staging import stage_feed
 
@@ -47,6 +48,6 @@ def ingest_folder(wh: Warehouse, folder: str, run_ts: dt.datetime, **options) ->
         failures.append(failed)
     inputs = FolderInputs(
         listing, feeds["transactions"], feeds["passport_blacklist"], feeds["terminals"],
-        spark.createDataFrame([], schemas.TERMINAL_HISTORY), spark.createDataFrame([], schemas.FILE_LOG),
+        small_table(spark, [], schemas.TERMINAL_HISTORY), small_table(spark, [], schemas.FILE_LOG),
     )
     return reporting.run_ingest(wh, inputs, run_ts, unreadable=reduce(DataFrame.unionByName, failures), **options)

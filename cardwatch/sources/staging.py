@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.session import scratch_path
+from cardwatch.session import scratch_path, small_table
 from cardwatch.sources.delimited import file_name_of, read_delimited
 from cardwatch.sources.workbook import READ, decoded_workbooks
 
@@ -34,4 +34,4 @@ def stage_feed(spark: SparkSession, paths: list[str], columns: list[str]) -> tup
     # Spark does not list empty files, so those give no row at all.
     outcomes = {name: decoded.get(name, schemas.ERR_UNREADABLE) for name in map(file_name_of, books)}
     failures += [(name, error) for name, error in outcomes.items() if error != READ]
-    return staged.filter(F.col("error").isNull()).drop("error"), spark.createDataFrame(failures, "file_name string, error string")
+    return staged.filter(F.col("error").isNull()).drop("error"), small_table(spark, failures, "file_name string, error string")

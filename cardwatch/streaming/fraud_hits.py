@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.parsing import ntz
 from cardwatch.operators import ledger
 from cardwatch.plans.warehouse import Warehouse
-from cardwatch.session import scratch_path
+from cardwatch.session import scratch_path, small_table
 from cardwatch.streaming.incremental import batch_name, feed_schema, load_transactions_batch
 
 HITS_TABLE = "dwh_stream_fraud_hits"
@@ -68,8 +68,8 @@ def run_fraud_hit_stream(wh: Warehouse, source: str, checkpoint: str, files: Dat
     a restart with the same ``checkpoint`` resumes after the last batch.
     """
     spark = wh.spark
-    accepted = spark.createDataFrame(files.select("file_name", "file_date_computed").collect(),
-                                     "file_name string, file_date_computed date")
+    accepted = small_table(spark, files.select("file_name", "file_date_computed").collect(),
+                           "file_name string, file_date_computed date")
 
     def on_batch(df: DataFrame, epoch: int) -> None:
         changed = load_transactions_batch(wh, df, accepted, batch_name(checkpoint, epoch))

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch import schemas
 from cardwatch.operators import loads, scd2
 from cardwatch.plans.warehouse import Warehouse
-from cardwatch.session import scratch_path
+from cardwatch.session import scratch_path, small_table
 
 QUARANTINE_TABLE = "stg_quarantine"
 SNAPSHOT_TABLE = "stg_terminal_snapshots"
@@ -91,7 +91,7 @@ def load_transactions_batch(wh: Warehouse, batch: DataFrame, files: DataFrame, b
         left = wh.rows_of_days("dwh_fact_transactions", days, lineage=True).join(lost, ["trans_id", "file_name"], "left_anti")
         return {
             "facts": left.unionByName(added.select(*left.columns)),
-            "days": spark.createDataFrame([(d,) for d in days], "day date"),
+            "days": small_table(spark, [(d,) for d in days], "day date"),
             "quarantine": loads.quarantined_transactions(batch, files),
         }
 
@@ -179,8 +179,8 @@ def run_incremental_ingest(wh: Warehouse, sources: dict[str, str], checkpoint_ro
     if not _exists(wh, f"{wh.root}/{BASE_HISTORY}"):
         history.write.parquet(f"{wh.root}/{BASE_HISTORY}")
         wh.publish("dwh_dim_terminals_hist", spark.read.parquet(f"{wh.root}/{BASE_HISTORY}"))
-    accepted = spark.createDataFrame(files.select("file_name", "file_date_computed").collect(),
-                                     "file_name string, file_date_computed date")
+    accepted = small_table(spark, files.select("file_name", "file_date_computed").collect(),
+                           "file_name string, file_date_computed date")
     changed: list[dt.date] = []
 
     def on_transactions(df: DataFrame, batch_id: str) -> None:

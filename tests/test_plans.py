@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from cardwatch import schemas
 from cardwatch.operators import ledger
+from cardwatch.plans.ingest import plan_ingest
 from cardwatch.plans.warehouse import Warehouse
 
 
@@ -29,3 +30,16 @@ def test_rules_over_the_warehouse_prune_and_partition(spark, scratch):
     assert len({line.strip() for line in fact_scans}) <= 3 and len(fact_scans) <= 3
     for spec in re.findall(r"windowspecdefinition\(([^)]*)", plan):
         assert "account" in spec or "trans_id" in spec
+
+
+def test_typing_a_feed_does_not_shuffle_its_rows(spark):
+    name = "transactions_01052024.txt"
+    empty = {c: spark.createDataFrame([], f"{', '.join(f'{x} string' for x in columns)}, file_name string")
+             for c, columns in schemas.FEED_COLUMNS.items()}
+    feed = empty["transactions"].union(spark.createDataFrame(
+        [("1", "2024-05-01 10:00:00", "1,50", "C", "PAYMENT", "SUCCESS", "T", name)], empty["transactions"].schema))
+    listing = spark.createDataFrame([(name, 10, dt.datetime(2024, 5, 2))], schemas.LANDING_LISTING)
+    plan = plan_ingest(listing, spark.createDataFrame([], schemas.FILE_LOG), feed, empty["passport_blacklist"], empty["terminals"],
+                       spark.createDataFrame([], schemas.TERMINAL_HISTORY), None, dt.datetime(2024, 5, 15))
+    assert [r["trans_id"] for r in plan.typed.collect()] == ["1"]
+    assert "hashpartitioning" not in plan.typed._jdf.queryExecution().executedPlan().toString()
