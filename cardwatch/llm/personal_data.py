@@ -48,9 +48,6 @@ CANDIDATES = {
     "number": ("", r"[+(]{0,2}+[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+"),
 }
 
-#: Loose candidates that train and calibrate the trees, at most about this many.
-TRAIN_ROWS = 20_000
-
 #: Share of held-out candidates of one score that must be right for the score to count.
 PRECISION = 0.95
 
@@ -182,13 +179,13 @@ def selected_candidates(spans: DataFrame, base: DataFrame) -> DataFrame:
     addresses = spans.filter("kind = 'address'").select("row", "kind", "start", "end", "value", "before", "after", F.lit(False).alias("phone"))
     candidates = addresses.unionByName(_number_parts(spans.filter("kind = 'number'")))
     table = staged(_features(_apart(candidates, base)), "personal-data-candidates")
-    sizes = table.agg(F.count("*").alias("all"), *(F.count_if((F.col("label") == n) & ~_held_out()).alias(f"of_{n}") for n in (0, 1))).first()
+    sizes = table.agg(*(F.count_if((F.col("label") == n) & ~_held_out()).alias(f"of_{n}") for n in (0, 1))).first()
     usual = (F.col("card") == 1) & F.regexp_like("value", F.lit(_USUAL_CARD))
     # More digits than a phone number has are a card number or nothing.
     possible = ~F.col("known") & ((F.col("at") > 0) | (F.col("n_digits") <= 15) | (F.col("card") == 1))
     chosen = table.filter(possible & usual)
     if sizes["of_0"] and sizes["of_1"]:  # trees need an example of each
-        chosen = _likely(table, sizes["all"], possible, usual)
+        chosen = _likely(table, possible, usual)
     kind = F.when(F.col("at") > 0, "email").when(F.col("n_digits") >= 16, "card").otherwise("phone")
     # Of overlapping candidates the first counts, and of those that start together the longest.
     entry = F.struct("start", (-F.col("end")).alias("back"), kind.alias("kind"))
@@ -203,20 +200,25 @@ def _held_out() -> Column:
     return F.pmod(F.col("dice"), F.lit(10)) < 3
 
 
-def _likely(table: DataFrame, size: int, possible: Column, usual: Column) -> DataFrame:
-    """Possible candidates that are usual or that trees trained on the table's labels score high enough."""
+def _likely(table: DataFrame, possible: Column, usual: Column) -> DataFrame:
+    """Possible candidates that are usual or that trees trained on the table's labels score high enough.
+
+    All candidates train the trees or set the threshold.  Those with the same
+    features and label count as one example with the sum of their weights.
+    """
     weight = F.when((F.col("label") == 0) & ~F.col("known") & (F.col("n_digits") <= 15) & (F.col("joined_before") + F.col("joined_after") == 0), UNKNOWN).otherwise(1.0)
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table.withColumn("weight", weight))
-    sample = vectors.filter(F.col("dice") < 1_000_000 * TRAIN_ROWS / size)
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(sample.filter(~_held_out()).select("features", "label", "weight"))
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
+    alike = table.withColumn("weight", weight).groupBy(*FEATURES, "label", _held_out().alias("held_out")).agg(F.sum("weight").alias("weight"))
+    examples = assembled(staged(alike, "personal-data-examples"))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(examples.filter("not held_out").select("features", "label", "weight"))
     likely = lambda frame: model.transform(frame).withColumn("percent", F.floor(100 * vector_to_array("probability")[1]).cast("int"))
-    by_percent = likely(sample.filter(_held_out())).groupBy("percent").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).collect()
+    by_percent = likely(examples.filter("held_out")).groupBy("percent").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).collect()
     threshold = 101
     for r in sorted(by_percent, key=lambda r: -r["percent"]):
         if r["right"] < PRECISION * r["all"]:
             break
         threshold = r["percent"]
-    return likely(vectors.filter(possible)).filter(usual | (F.col("percent") >= threshold))
+    return likely(assembled(table.filter(possible))).filter(usual | (F.col("percent") >= threshold))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
