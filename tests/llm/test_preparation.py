@@ -206,3 +206,21 @@ def test_stages_leave_the_callers_columns_alone(documents, stage):
     assert rows.columns == docs.columns
     got = rows.collect()
     assert got and all(tuple(r) == tuple(docs.first()) for r in got)
+
+
+def test_every_candidate_trains_the_personal_data_trees(spark, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def fit(self, examples):
+        raise Stop(examples.agg(F.sum("weight")).first()[0])
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", fit)
+    # A card number and an address made up for the test.
+    text = F.when(F.col("id") % 2 == 0, "card 4111111111111111").otherwise("mail a@b")
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    with pytest.raises(Stop) as stopped:
+        personal_data.personal_data(docs)
+    # Three in ten set the threshold instead; an address of which nothing is known counts less.
+    every = 20_000 * 0.7 * (1 + personal_data.UNKNOWN)
+    assert abs(stopped.value.args[0] - every) < 0.03 * every
