@@ -7,7 +7,7 @@ from decimal import Decimal
 
 
 from cardwatch import schemas
-from cardwatch.operators import rules
+from cardwatch.operators import ledger, rules
 from tests.conftest import ts
 
 W = (dt.datetime(2021, 3, 1), dt.datetime(2021, 3, 4))
@@ -186,3 +186,21 @@ def test_sequence_rules_plan_has_no_cartesian_product(spark):
     f = spark.createDataFrame(_random_facts(3, 50), FACT_SCHEMA)
     plan = rules.different_cities(f, cards(spark), history(spark, HIST), *W)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_all_rules_together_read_the_facts_once(spark, scratch):
+    """Repeated cards, terminals with two versions in force and rows without an id are made up for the test."""
+    rng = random.Random(5)
+    data = [(f"t{i}" if i % 17 else None, f"2021-03-0{rng.randint(1, 3)} {rng.randint(0, 23):02}:{rng.randint(0, 59):02}:00", rng.choice(["C1", "C2", "C3", "C9"]),
+             rng.choice(["PAYMENT", "WITHDRAW", "DEPOSIT"]), rng.randint(1, 90), rng.choice(["REJECT", "REJECT", "SUCCESS"]), rng.choice(["T1", "T2", "T3", None]))
+            for i in range(900)]
+    facts(spark, data).write.parquet(f"{scratch}/facts")
+    f = spark.read.parquet(f"{scratch}/facts")
+    c, a = cards(spark, [("C1", "A1"), ("C2", "A1"), ("C3", "A2"), ("C3", "A1")]), accounts(spark, [("A1", dt.date(2021, 3, 1), "K1"), ("A2", None, "K1")])
+    k, black = clients(spark, [("K1", "P1", dt.date(2021, 3, 2))]), spark.createDataFrame([("P2", None)], schemas.PASSPORT_BLACKLIST)
+    h = history(spark, [("T1", "Omsk", "2021-01-01", "2999-12-31", 0), ("T2", "Perm", "2021-01-01", "2999-12-31", 0), ("T2", None, "2021-03-02", "2021-03-03", 0)])
+    hits = ledger.all_hits(f, c, a, k, black, h, *W)
+    apart = [rules.passport_expired(f, c, a, k, *W), rules.contract_expired(f, c, a, *W), rules.different_cities(f, c, h, *W), rules.amount_guessing(f, c, *W)]
+    found = sorted(map(tuple, hits.collect()))
+    assert found == sorted(tuple(r) for df in apart for r in df.collect()) and {t for *_, t in found} == {1, 2, 3, 4}
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
