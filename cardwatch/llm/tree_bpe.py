@@ -20,10 +20,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -45,8 +45,11 @@ _QUEUED = 96
 #: White space as Unicode defines it; regular-expression engines differ on control characters.
 _WHITE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-#: Words whose ids a task remembers.
-_REMEMBERED = 1 << 20
+#: Words whose ids a worker process remembers, about 50 MB of them.
+_REMEMBERED = 1 << 18
+
+#: Rows that are encoded or decoded before they are handed on.
+_ROWS_AT_ONCE = 1000
 
 
 @dataclass
@@ -82,15 +85,15 @@ def _concatenated(parts: list[Segment]) -> Segment:
 
 
 class _Remembered(dict):
-    """Ids by word, encoded when first met."""
+    """Ids by word, encoded when first met, as the bytes of 32-bit numbers: small, and put together in one step."""
 
     def __init__(self, encode):
         self._encode = encode
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) > _REMEMBERED:
             self.clear()
-        self[word] = ids = self._encode(word.encode("utf-8", "replace"))
+        self[word] = ids = array("i", self._encode(word.encode("utf-8", "replace"))).tobytes()
         return ids
 
 
@@ -172,8 +175,8 @@ class TreeEncoder:
         words = self._words(text)
         ids = list(map(self._word, words))
         return Segment(
-            text, np.cumsum(list(map(len, words)), dtype=np.int64), np.cumsum(list(map(len, ids)), dtype=np.int64),
-            np.fromiter(chain.from_iterable(ids), np.int32),
+            text, np.cumsum(list(map(len, words)), dtype=np.int64), np.cumsum(list(map(len, ids)), dtype=np.int64) // 4,
+            np.frombuffer(b"".join(ids), np.int32),
         )
 
     def joined(self, left: Segment, right: Segment) -> Segment:
@@ -206,7 +209,7 @@ class TreeEncoder:
     def encode(self, text: str, block: int = BLOCK) -> np.ndarray:
         """The ids of a text."""
         if len(text) <= block:
-            return np.fromiter(chain.from_iterable(map(self._word, self._words(text))), np.int32)
+            return np.frombuffer(b"".join(map(self._word, self._words(text))), np.int32)
         return self.reduced([self.segment(text[at : at + block]) for at in range(0, len(text), block)]).ids
 
     def decode(self, ids) -> bytes:
@@ -230,10 +233,14 @@ def _table(docs: DataFrame, rank_file: str):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+
+
 def _short_encoder(table):
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(table.value)
-        for batch in batches:
+        for batch in _parts(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": [encoder.encode(t or "") for t in batch["text"]]})
 
     return encode
@@ -297,7 +304,7 @@ def with_decoded(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(table.value)
-        for batch in batches:
+        for batch in _parts(batches):
             yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), decoded=[encoder.decode(i.tolist()) for i in batch["ids"]])
 
     return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id bigint, ids array<int>, decoded binary")

@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cardwatch.llm import token_alignment, tree_bpe
@@ -120,3 +122,12 @@ def test_links_are_counted_over_the_corpus(spark, aligner, monkeypatch):
     links = {(r["a_id"], r["b_id"]): r["links"] for r in token_alignment.linked_ids(docs, DEFINITION, MODEL).collect()}
     assert links == counts
     assert token_alignment.aligned_documents(docs.limit(0), DEFINITION, MODEL).count() == 0
+
+
+def test_encoded_rows_are_handed_on_in_parts():
+    with open(os.path.join(FILES, "byte_bpe_50k.tiktoken"), "rb") as f:
+        table = SimpleNamespace(value=f.read())
+    batch = pd.DataFrame({"doc_id": range(2500), "text": ["two words"] * 2500})
+    parts = list(tree_bpe._short_encoder(table)([batch]))
+    assert max(map(len, parts)) <= 1000
+    assert [i for part in parts for i in part["doc_id"]] == list(range(2500))
