@@ -69,6 +69,8 @@ def test_first_delivery_wins_by_date_then_name(spark):
     ], key=repr)
     deduped = loads.append_transactions(typed, fl, dedupe_batch=True)
     assert deduped.filter("trans_id = '2'").count() == 1
+    # Hashing whole rows would hold a task's input in memory.
+    assert "Aggregate" not in deduped._jdf.queryExecution().optimizedPlan().toString()
     stored = spark.createDataFrame([("1",), ("2",)], "trans_id string")
     again = rows(loads.append_transactions(typed, fl, stored=stored), "trans_id")
     assert again == [("3",), (None,), (None,)]
