@@ -6,8 +6,8 @@ goes through ``foreachBatch`` into the warehouse with the same semantics as
 the batch ingest, whatever order the deliveries arrive in:
 
 * transactions: rows of an id from the delivery that sorts first (file date,
-  then name) win.  A batch is combined with the stored rows of its ids, and only
-  the day partitions that gain or lose rows are rewritten.
+  then name) win.  New rows are added to their days; only days whose stored rows
+  lose against an earlier delivery are rewritten.
 * blacklist: the same per passport; the table is small and is republished.
 * terminals: snapshot rows are retained; a snapshot newer than every applied
   one is folded onto the current history, an older one triggers a refold of
@@ -67,42 +67,65 @@ def _staged_once(wh: Warehouse, feed: str, batch_id: str, compute: Callable[[],
 
 
 def load_transactions_batch(wh: Warehouse, batch: DataFrame, files: DataFrame, batch_id: str) -> list[dt.date]:
-    """Load one micro-batch of staged transaction rows; returns the days whose facts changed."""
-    day = F.to_date("trans_date")
+    """Load one micro-batch of staged transaction rows; returns the days whose facts changed.
+
+    New rows are written once, below the batch's own folder, and their data files
+    then moved into the table, so stored days are not written again.  Only a day
+    that loses rows to an earlier delivery is rewritten as a whole.
+    """
+    table = "dwh_fact_transactions"
+    arrived = f"{wh.root}/_stream_batches/new-facts/{batch_id}"
 
     def changes() -> dict[str, DataFrame]:
-        spark = wh.spark
-        typed_path = scratch_path(spark, "fact-batch")
-        loads.typed_transactions(batch, files).write.parquet(typed_path)
-        typed = spark.read.parquet(typed_path)
-        stored = wh.read("dwh_fact_transactions", lineage=True)
-        keys = typed.select("trans_id").filter(F.col("trans_id").isNotNull()).distinct()
-        existing = stored.join(keys, "trans_id", "left_semi").withColumn("_arrived", F.lit(False))
-        rows = existing.unionByName(typed.withColumn("_arrived", F.lit(True)))
-        winners_path = scratch_path(spark, "fact-winners")
-        loads.first_delivery_wins(rows, "trans_id", files).write.parquet(winners_path)
-        winners = spark.read.parquet(winners_path)
-        lost_path = scratch_path(spark, "fact-lost")
-        (existing.join(winners.select("trans_id", "file_name").distinct(), ["trans_id", "file_name"], "left_anti")
-         .select("trans_id", "file_name", day.alias("day")).distinct().write.parquet(lost_path))
-        lost = spark.read.parquet(lost_path)
-        added = winners.filter("_arrived").drop("_arrived")
-        days = [r[0] for r in added.select(day.alias("day")).union(lost.select("day")).distinct().collect()]
-        left = wh.rows_of_days("dwh_fact_transactions", days, lineage=True).join(lost, ["trans_id", "file_name"], "left_anti")
+        typed = loads.typed_transactions(batch, files)
+        rivals = _redelivered(wh, batch, typed, files)
+        first = rivals.select("trans_id", "first_file").distinct()
+        added = (loads.first_delivery_wins(typed, "trans_id", files).join(first, "trans_id", "left")
+                 .filter(F.col("first_file").isNull() | (F.col("file_name") == F.col("first_file"))))
+        wh.write_by_day(table, added, arrived)
+        added = wh.spark.read.schema(wh.schema(table)).parquet(arrived)
+
+        lost = rivals.filter(F.col("file_name") != F.col("first_file"))
+        rewritten = [r[0] for r in lost.select("day").distinct().collect()]
+        filled = {r[0] for r in added.select("trans_day").distinct().collect()}
+        left = wh.rows_of_days(table, rewritten, lineage=True).join(lost, ["trans_id", "file_name"], "left_anti")
+        again = added.filter(F.coalesce(F.col("trans_day").isin([d for d in rewritten if d is not None]), F.lit(None in rewritten)))
         return {
-            "facts": left.unionByName(added.select(*left.columns)),
-            "days": small_table(spark, [(d,) for d in days], "day date"),
+            "facts": left.unionByName(again.select(*left.columns)),
+            "days": small_table(wh.spark, [(d, d in rewritten) for d in filled.union(rewritten)], "day date, rewritten boolean"),
             "quarantine": loads.quarantined_transactions(batch, files),
         }
 
     staged = _staged_once(wh, "transactions", batch_id, changes)
-    days = [r[0] for r in staged["days"].collect()]
-    if days:
-        wh.replace_days("dwh_fact_transactions", staged["facts"], days)
+    days = {r["day"]: r["rewritten"] for r in staged["days"].collect()}
+    if any(days.values()):
+        wh.replace_days(table, staged["facts"], [d for d, rewritten in days.items() if rewritten])
+    for day in (d for d, rewritten in days.items() if not rewritten):
+        wh.move_data_files(wh.day_path(table, arrived, day), wh.day_path(table, wh.current_path(table), day), batch_id)
     staged["quarantine"].write.mode("overwrite").parquet(f"{wh.root}/{QUARANTINE_TABLE}/load={batch_id}")
     return sorted(d for d in days if d is not None)
 
 
+def _redelivered(wh: Warehouse, batch: DataFrame, typed: DataFrame, files: DataFrame) -> DataFrame:
+    """Stored ids that the batch delivers again: where they are stored, and the delivery that comes first.
+
+    Of the stored facts only ids, days and file names are moved.  The result is
+    kept in a table, so that Spark knows how few rows it has.
+    """
+    spark = wh.spark
+    stored_path, rivals_path = scratch_path(spark, "stored-again"), scratch_path(spark, "redelivered")
+    stored = wh.read("dwh_fact_transactions", lineage=True).select("trans_id", "file_name", F.to_date("trans_date").alias("day"))
+    ids = batch.select(F.col("transaction_id").alias("trans_id"))
+    stored.join(ids, "trans_id", "left_semi").distinct().write.parquet(stored_path)
+    stored = spark.read.schema("trans_id string, file_name string, day date").parquet(stored_path)
+    arriving = typed.select("trans_id", "file_name").join(stored.select("trans_id"), "trans_id", "left_semi")
+    order = files.select("file_name", F.struct("file_date_computed", "file_name").alias("_order"))
+    first = (stored.select("trans_id", "file_name").union(arriving).join(order, "file_name")
+             .groupBy("trans_id").agg(F.min("_order")["file_name"].alias("first_file")))
+    stored.join(first, "trans_id").write.parquet(rivals_path)
+    return spark.read.schema("trans_id string, file_name string, day date, first_file string").parquet(rivals_path)
+
+
 def load_blacklist_batch(wh: Warehouse, batch: DataFrame, files: DataFrame, batch_id: str) -> None:
     """Load one micro-batch of blacklist rows, republishing the (small) blacklist."""
 

@@ -45,3 +45,29 @@ def test_later_arrival_of_an_earlier_delivery_wins(spark, scratch):
     assert [(i, str(a)) for i, a in got] == [("1", "9.00"), ("2", "7.00"), (None, "1.00")]
     quarantined = spark.read.parquet(os.path.join(scratch, "wh", incremental.QUARANTINE_TABLE))
     assert rows(quarantined, "transaction_id", "reason") == [("3", "bad_amount")]
+
+
+def test_stored_days_that_only_gain_rows_are_not_written_again(spark, scratch):
+    first, second = "transactions_03052024.txt", "transactions_04052024.txt"
+    files = spark.createDataFrame([(first, dt.date(2024, 5, 3)), (second, dt.date(2024, 5, 4))],
+                                  "file_name string, file_date_computed date")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.create_tables()
+
+    def load(name, records, batch_id):
+        batch = spark.createDataFrame([(i, at, "5,00", "C", "PAYMENT", "SUCCESS", "T", name) for i, at in records],
+                                      incremental.feed_schema("transactions"))
+        return incremental.load_transactions_batch(wh, batch, files, batch_id)
+
+    def data_files():
+        return {f for _, _, found in os.walk(wh.current_path("dwh_fact_transactions")) for f in found if f.endswith(".parquet")}
+
+    load(first, [("1", "2024-05-03 10:00:00"), (None, None)], "a-0")
+    before = data_files()
+    late = [("1", "2024-05-03 10:00:00"), ("2", "2024-05-03 11:00:00"), ("3", "2024-05-04 11:00:00")]
+    for _ in range(2):
+        # The second time is a replay, as after a stop.
+        assert load(second, late, "a-1") == [dt.date(2024, 5, 3), dt.date(2024, 5, 4)]
+        assert before < data_files()
+        got = rows(wh.read("dwh_fact_transactions", lineage=True), "trans_id", "file_name")
+        assert got == [("1", first), ("2", second), ("3", second), (None, first)]
