@@ -92,3 +92,11 @@ def test_blacklist_keeps_first_listing(spark):
         ("1111 222222", dt.date(2024, 5, 1)), ("3333 444444", dt.date(2024, 5, 2)),
         ("3333 444444", dt.date(2024, 5, 3)), (None, dt.date(2024, 5, 2)),
     ], key=repr)
+
+
+def test_new_facts_are_not_shuffled_to_find_repeated_deliveries(spark):
+    t = dt.datetime(2024, 5, 3, 10)
+    typed = _typed_rows(spark, [("1", t, "C", "PAYMENT", Decimal("5"), "SUCCESS", "T", name) for name in ("b.txt", "a.txt")])
+    new = loads.append_transactions(typed, files(spark, [("a.txt", D3), ("b.txt", D1)]), stored=typed.select("trans_id").limit(0))
+    assert rows(new, "trans_id", "file_name") == [("1", "b.txt")]
+    assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
