@@ -78,14 +78,20 @@ def load_transactions_batch(wh: Warehouse, batch: DataFrame, files: DataFrame, b
 
     def changes() -> dict[str, DataFrame]:
         typed = loads.typed_transactions(batch, files)
-        rivals = _redelivered(wh, batch, typed, files)
-        first = rivals.select("trans_id", "first_file").distinct()
-        added = (loads.first_delivery_wins(typed, "trans_id", files).join(first, "trans_id", "left")
-                 .filter(F.col("first_file").isNull() | (F.col("file_name") == F.col("first_file"))))
+        ranks = loads.delivery_ranks(files)
+        arriving = typed.join(ranks, "file_name")
+        # Facts of deliveries that are not listed give way to listed ones.
+        stored = (wh.read(table, lineage=True).join(ranks, "file_name", "left")
+                  .select("trans_id", "file_name", F.to_date("trans_date").alias("day"), F.coalesce("_rank", F.lit(2**31 - 1)).alias("_rank")))
+        contested = loads.contested_ids(arriving.select("trans_id", "_rank").union(stored.select("trans_id", "_rank")))
+        added = arriving.join(contested, "trans_id", "left").filter(F.col("_first").isNull() | (F.col("_first") == F.col("_rank")))
         wh.write_by_day(table, added, arrived)
         added = wh.spark.read.schema(wh.schema(table)).parquet(arrived)
 
-        lost = rivals.filter(F.col("file_name") != F.col("first_file"))
+        lost_path = scratch_path(wh.spark, "fact-lost")
+        (stored.join(contested, "trans_id").filter(F.col("_first") < F.col("_rank"))
+         .select("trans_id", "file_name", "day").distinct().write.parquet(lost_path))
+        lost = wh.spark.read.schema("trans_id string, file_name string, day date").parquet(lost_path)
         rewritten = [r[0] for r in lost.select("day").distinct().collect()]
         filled = {r[0] for r in added.select("trans_day").distinct().collect()}
         left = wh.rows_of_days(table, rewritten, lineage=True).join(lost, ["trans_id", "file_name"], "left_anti")
@@ -106,26 +112,6 @@ def load_transactions_batch(wh: Warehouse, batch: DataFrame, files: DataFrame, b
     return sorted(d for d in days if d is not None)
 
 
-def _redelivered(wh: Warehouse, batch: DataFrame, typed: DataFrame, files: DataFrame) -> DataFrame:
-    """Stored ids that the batch delivers again: where they are stored, and the delivery that comes first.
-
-    Of the stored facts only ids, days and file names are moved.  The result is
-    kept in a table, so that Spark knows how few rows it has.
-    """
-    spark = wh.spark
-    stored_path, rivals_path = scratch_path(spark, "stored-again"), scratch_path(spark, "redelivered")
-    stored = wh.read("dwh_fact_transactions", lineage=True).select("trans_id", "file_name", F.to_date("trans_date").alias("day"))
-    ids = batch.select(F.col("transaction_id").alias("trans_id"))
-    stored.join(ids, "trans_id", "left_semi").distinct().write.parquet(stored_path)
-    stored = spark.read.schema("trans_id string, file_name string, day date").parquet(stored_path)
-    arriving = typed.select("trans_id", "file_name").join(stored.select("trans_id"), "trans_id", "left_semi")
-    order = files.select("file_name", F.struct("file_date_computed", "file_name").alias("_order"))
-    first = (stored.select("trans_id", "file_name").union(arriving).join(order, "file_name")
-             .groupBy("trans_id").agg(F.min("_order")["file_name"].alias("first_file")))
-    stored.join(first, "trans_id").write.parquet(rivals_path)
-    return spark.read.schema("trans_id string, file_name string, day date, first_file string").parquet(rivals_path)
-
-
 def load_blacklist_batch(wh: Warehouse, batch: DataFrame, files: DataFrame, batch_id: str) -> None:
     """Load one micro-batch of blacklist rows, republishing the (small) blacklist."""
 
