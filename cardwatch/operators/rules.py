@@ -236,10 +236,11 @@ def all_rules(facts: DataFrame, cards: DataFrame, flagged: DataFrame, history: D
               within: dt.timedelta, operations: tuple[str, ...] = ("PAYMENT", "WITHDRAW")) -> DataFrame:
     """The hits of :func:`hits_of_flagged_cards`, :func:`different_cities` and :func:`amount_guessing` together.
 
-    Facts are many, so they move once for each thing they meet: the versions of
-    their terminal, their card, and their account's sequence.  The first two are
+    Facts are many, so they move once for each thing they meet: their card, the
+    versions of their terminal, and their account's sequence.  The first two are
     hashed in each partition, which leaves the facts in their order of time; in
-    that order they take half the space on their way.
+    that order they take half the space on their way.  A small history of
+    terminals comes to the facts instead.
     """
     lookback = max(max_gap, within)
     is_attempt = in_window(start, end, within) & F.col("oper_type").isin(*operations)
@@ -247,23 +248,26 @@ def all_rules(facts: DataFrame, cards: DataFrame, flagged: DataFrame, history: D
         "trans_id", "trans_date", "card_num", "terminal", F.coalesce(is_attempt, F.lit(False)).alias("_attempt"),
         *[F.when(is_attempt, F.col(c)).alias(c) for c in _ATTEMPT])
 
-    versions = history.groupBy(F.col("terminal_id").alias("terminal")).agg(
-        F.collect_list(F.struct("effective_from", "effective_to", "terminal_city")).alias("_versions"))
-    in_force = F.filter("_versions", lambda v: F.col("trans_date").between(v["effective_from"], v["effective_to"]))
-    cities = F.transform(in_force, lambda v: v["terminal_city"])
-    rows = rows.join(versions.hint("shuffle_hash"), "terminal", "left").select(
-        "trans_id", "trans_date", "card_num", "_attempt", *_ATTEMPT, F.posexplode_outer(cities).alias("_version", "terminal_city"))
-
+    if end is not None:
+        flagged = flagged.filter(F.col("flagged_from") < _ts(end))
     flag = F.struct("fraud_type_id", "flagged_from")
-    known = cards.select("card_num", F.struct("account").alias("_owner"), F.lit(None).cast("struct<fraud_type_id:int,flagged_from:timestamp_ntz>").alias("_flag"))
+    known = cards.select(
+        "card_num", F.struct("account").alias("_owner"), F.lit(None).cast("struct<fraud_type_id:int,flagged_from:timestamp_ntz>").alias("_flag"))
     flags = flagged.select("card_num", F.lit(None).cast(known.schema["_owner"].dataType).alias("_owner"), flag.alias("_flag"))
     by_card = known.unionByName(flags).groupBy("card_num").agg(F.collect_list("_owner").alias("_owners"), F.collect_set("_flag").alias("_flags"))
     due = F.transform(F.filter("_flags", lambda f: f["flagged_from"] <= F.col("trans_date")), lambda f: f["fraud_type_id"])
     rows = rows.join(by_card.hint("shuffle_hash"), "card_num").select(
-        "trans_id", "trans_date", "_attempt", *_ATTEMPT, "_version", "terminal_city",
+        "trans_id", "trans_date", "terminal", "_attempt", *_ATTEMPT,
         F.when(in_window(start, end) & (F.size(due) > 0), due).alias("_due"), F.explode("_owners").alias("_owner"),
     ).withColumn("account", F.col("_owner.account")).drop("_owner")
 
+    versions = history.groupBy(F.col("terminal_id").alias("terminal")).agg(
+        F.collect_list(F.struct("effective_from", "effective_to", "terminal_city")).alias("_versions"))
+    in_force = F.filter("_versions", lambda v: F.col("trans_date").between(v["effective_from"], v["effective_to"]))
+    cities = F.transform(in_force, lambda v: v["terminal_city"])
+    rows = rows.join(versions, "terminal", "left").select(
+        "trans_id", "trans_date", "account", "_attempt", *_ATTEMPT, "_due", F.posexplode_outer(cities).alias("_version", "terminal_city"))
+
     seq = _bucketed(rows, lookback, max(lookback, dt.timedelta(hours=6))).withColumns({
         # A transaction with several versions in force is still one attempt.
         "_attempt": F.col("_attempt") & (F.coalesce("_version", F.lit(0)) == 0),

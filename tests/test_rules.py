@@ -204,3 +204,13 @@ def test_all_rules_together_read_the_facts_once(spark, scratch):
     found = sorted(map(tuple, hits.collect()))
     assert found == sorted(tuple(r) for df in apart for r in df.collect()) and {t for *_, t in found} == {1, 2, 3, 4}
     assert hits._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_facts_stay_in_place_for_a_small_history(spark, scratch):
+    history(spark, HIST).write.parquet(f"{scratch}/history")
+    black = spark.createDataFrame([], schemas.PASSPORT_BLACKLIST)
+    hits = ledger.all_hits(facts(spark, [p("1", "2021-03-01 10:00:00")]), cards(spark), accounts(spark, [("A1", None, "K1")]),
+                           clients(spark, [("K1", "P1", None)]), black, spark.read.parquet(f"{scratch}/history"), *W)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    # Only the history itself is grouped by terminal.
+    assert plan.count("hashpartitioning(terminal#") <= 1
