@@ -64,6 +64,16 @@ def with_accounts(facts: DataFrame, cards: DataFrame) -> DataFrame:
     return facts.join(cards.select("card_num", "account"), "card_num", "inner")
 
 
+def numbered_accounts(cards: DataFrame, slices: int = 4096) -> DataFrame:
+    """``card_num`` and its ``account`` as a number: equal texts have the same one, different texts never.
+
+    Accounts are dealt over ``slices`` by their hash and counted in each, so no task sees all of them.
+    """
+    dealt = cards.select("card_num", "account", F.pmod(F.xxhash64("account"), F.lit(slices)).alias("_slice"))
+    place = F.dense_rank().over(Window.partitionBy("_slice").orderBy("account"))
+    return dealt.select("card_num", (place.cast("long") * slices + F.col("_slice")).alias("account"))
+
+
 def _flagged(owned: DataFrame, since: Column, fraud_type_id: int) -> DataFrame:
     return owned.select("card_num", since.alias("flagged_from"), F.lit(fraud_type_id).cast("int").alias("fraud_type_id"))
 
@@ -239,8 +249,8 @@ def all_rules(facts: DataFrame, cards: DataFrame, flagged: DataFrame, history: D
     Facts are many, so they move once for each thing they meet: their card, the
     versions of their terminal, and their account's sequence.  The first two are
     hashed in each partition, which leaves the facts in their order of time; in
-    that order they take half the space on their way.  A small history of
-    terminals comes to the facts instead.
+    that order they take half the space on their way.  The card comes first, as
+    a short account number goes on in place of two long texts.
     """
     lookback = max(max_gap, within)
     is_attempt = in_window(start, end, within) & F.col("oper_type").isin(*operations)
@@ -251,7 +261,7 @@ def all_rules(facts: DataFrame, cards: DataFrame, flagged: DataFrame, history: D
     if end is not None:
         flagged = flagged.filter(F.col("flagged_from") < _ts(end))
     flag = F.struct("fraud_type_id", "flagged_from")
-    known = cards.select(
+    known = numbered_accounts(cards).select(
         "card_num", F.struct("account").alias("_owner"), F.lit(None).cast("struct<fraud_type_id:int,flagged_from:timestamp_ntz>").alias("_flag"))
     flags = flagged.select("card_num", F.lit(None).cast(known.schema["_owner"].dataType).alias("_owner"), flag.alias("_flag"))
     by_card = known.unionByName(flags).groupBy("card_num").agg(F.collect_list("_owner").alias("_owners"), F.collect_set("_flag").alias("_flags"))

@@ -206,6 +206,13 @@ def test_all_rules_together_read_the_facts_once(spark, scratch):
     assert hits._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
 
 
+def test_account_numbers_stand_for_their_texts(spark):
+    texts = [f"A{i % 700}" for i in range(900)] + [None, None]
+    numbered = rules.numbered_accounts(spark.createDataFrame([(str(i), a) for i, a in enumerate(texts)], "card_num string, account string"), slices=16)
+    pairs = {(texts[int(r["card_num"])], r["account"]) for r in numbered.collect()}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({n for _, n in pairs}) == 701
+
+
 def test_facts_stay_in_place_for_a_small_history(spark, scratch):
     history(spark, HIST).write.parquet(f"{scratch}/history")
     black = spark.createDataFrame([], schemas.PASSPORT_BLACKLIST)
