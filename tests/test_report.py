@@ -8,6 +8,7 @@ from cardwatch import schemas
 from cardwatch.operators import report
 from cardwatch.plans.reporting import replace_report_window
 from cardwatch.plans.warehouse import Warehouse
+from cardwatch.session import sieved_joins
 from tests.conftest import rows, ts
 
 REQ = "request_id int, is_active string, start_dt string, end_dt string"
@@ -55,3 +56,22 @@ def test_replace_window_keeps_other_days_and_empties_the_window(spark, scratch):
     assert rows(wh.read("rep_fraud").filter(F.to_date("event_dt") == F.lit(dt.date(2021, 3, 3))), "event_dt") == \
         [(ts("2021-03-03 11:00:00"),)]
     assert wh.read("rep_fraud").count() == 4
+
+
+def test_flagged_facts_come_from_every_day_and_others_stay(spark, scratch):
+    facts = [(str(i), ts(f"2021-03-0{d} 10:00:00"), f"C{i}", None, None, None, None) for i in range(40) for d in (1, 5)]
+    spark.createDataFrame([*facts, (None, ts("2021-03-01 10:00:00"), "C", None, None, None, None)], schemas.FACT_TRANSACTIONS).write.parquet(f"{scratch}/facts")
+    hits = [("3", ts("2021-03-01 10:00:00"), 1, None, None), ("3", ts("2021-03-01 10:00:00"), 2, None, None), ("4", ts("2021-03-05 10:00:00"), 1, None, None)]
+    spark.createDataFrame(hits, schemas.FRAUD_LEDGER).write.parquet(f"{scratch}/ledger")
+    stored, ledger = spark.read.parquet(f"{scratch}/facts"), spark.read.parquet(f"{scratch}/ledger")
+    window = ts("2021-03-01 00:00:00"), ts("2021-03-02 00:00:00")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        assert rows(report.flagged_facts(ledger, stored, *window)) == [("3", ts("2021-03-01 10:00:00"), "C3"), ("3", ts("2021-03-05 10:00:00"), "C3")]
+        with sieved_joins(spark, 3):
+            joined = stored.join(ledger.filter(F.col("fraud_type_id") > 0).select("trans_id"), "trans_id", "left_semi")
+            assert "might_contain" in joined._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
