@@ -4,7 +4,7 @@ import datetime as dt
 import re
 from decimal import Decimal
 
-from cardwatch import schemas
+from cardwatch import jobs, schemas
 from cardwatch.operators import ledger
 from cardwatch.plans.ingest import plan_ingest
 from cardwatch.plans.warehouse import Warehouse
@@ -43,3 +43,9 @@ def test_typing_a_feed_does_not_shuffle_its_rows(spark):
                        spark.createDataFrame([], schemas.TERMINAL_HISTORY), None, dt.datetime(2024, 5, 15))
     assert [r["trans_id"] for r in plan.typed.collect()] == ["1"]
     assert "hashpartitioning" not in plan.typed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_window_ledger_is_worked_out_once(spark, small):
+    _, facts, rows = jobs._window_ledger(spark, small)
+    assert rows.count() > 0 and all("/dwh_dim_fraud/" in f for f in rows.inputFiles())
+    assert all("/dwh_fact_transactions/" in f for f in facts.inputFiles())
