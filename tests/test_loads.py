@@ -100,3 +100,10 @@ def test_new_facts_are_not_shuffled_to_find_repeated_deliveries(spark):
     new = loads.append_transactions(typed, files(spark, [("a.txt", D3), ("b.txt", D1)]), stored=typed.select("trans_id").limit(0))
     assert rows(new, "trans_id", "file_name") == [("1", "b.txt")]
     assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_ids_are_found_among_arriving_ones(spark, scratch):
+    spark.createDataFrame([(str(i),) for i in range(0, 100, 2)] + [(None,)], "trans_id string").write.parquet(f"{scratch}/facts")
+    arriving = spark.createDataFrame([("2", 0), ("2", 1), ("3", 0), (None, 0), ("98", 1)], "trans_id string, _rank int")
+    known = loads.stored_before(arriving, spark.read.parquet(f"{scratch}/facts"))
+    assert {r[0] for r in known.collect()} == {"2", "98"}
