@@ -49,3 +49,8 @@ def test_the_window_ledger_is_worked_out_once(spark, small):
     _, facts, rows = jobs._window_ledger(spark, small)
     assert rows.count() > 0 and all("/dwh_dim_fraud/" in f for f in rows.inputFiles())
     assert all("/dwh_fact_transactions/" in f for f in facts.inputFiles())
+
+
+def test_an_ingest_names_its_deliveries_to_parquet(spark, small):
+    plan = jobs._plan(spark, small)[1].typed._jdf.queryExecution().executedPlan().toString()
+    assert "In(file_name" in plan
